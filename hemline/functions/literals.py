@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import ast
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -20,6 +23,10 @@ from pyspark.sql.functions import pandas_udf
 DESCRIPTION_FIELDS = "parsed boolean, brand string, about_me string"
 IMAGES_FIELDS = "parsed boolean, items array<string>"
 
+# Ship these helpers to executors by value, so workers need no copy of the
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _literal_list(text):
     """The list a text denotes as a Python literal, else None."""

@@ -69,7 +69,7 @@ def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict
     return found
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list:
+def exact_quantiles(df: DataFrame, col: str, probs: list) -> list:
     """Linearly interpolated quantiles of the non-null values of ``col``.
 
     h = (n - 1) p; the quantile is x[floor h] + (h - floor h)(x[ceil h] -
@@ -82,7 +82,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list:
         n = vals.select(F.count(F.lit(1))).first()[0]
         if n == 0:
             return [None] * len(probs)
-        hs = [Fraction(str(p)) * (n - 1) for p in probs]
+        hs = [(p if isinstance(p, Fraction) else Fraction(str(p))) * (n - 1) for p in probs]
         ranks = sorted({int(h) for h in hs} | {min(int(h) + (h.denominator != 1), n - 1) for h in hs})
         stats = _order_statistics(vals, col, n, ranks)
     finally:

@@ -441,7 +441,10 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
             xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
             cov = F.covar_samp(xa, xb)
             den = F.stddev_samp(xa) * F.stddev_samp(xb)
-            r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, den))))
+            if a == b:
+                r = F.when(den > 0, F.lit(1.0))
+            else:
+                r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, den))))
             aggs.append(r.alias(f"{a}|{b}"))
     wide = s.agg(*aggs)
     long = wide.unpivot([], [f"{a}|{b}" for a in names for b in names], "pair", "r")
