@@ -503,3 +503,23 @@ def slice_facts(spark: SparkSession, tables_dir: str, store_type: str = "Physica
            .select(F.lit("inventory").alias("fact"), "rows", "total"))
     return sales.unionByName(inv)
 
+
+
+def product_price_margin(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
+    """The top-revenue skus with their catalog price bucket and margin."""
+    from hemline.plans.catalog import bucket, bucket_edges, priced, products
+
+    s = star_lines(spark, tables_dir)
+    g = s.groupBy("sku").agg(
+        _sum_money("total_amount").alias("revenue"),
+        F.sum("unit_price").cast(MONEY_SUM).alias("sum_unit_price"),
+        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"),
+        F.sum("profit").alias("_profit"))
+    order = [F.col("revenue").desc(), F.col("sku").asc()]
+    top = _with_rank(g, order, k)
+    prods = priced(products(spark, tables_dir).select("product_id", "sku", "id_raw", "price"))
+    q33, q66 = bucket_edges(prods)
+    buckets = prods.select("sku", bucket("price_num", q33, q66).alias("price_bucket"))
+    return top.join(buckets, "sku", "left").select(
+        "rank", "sku", "price_bucket", "revenue", "sum_unit_price", "avg_unit_price",
+        ratio(F.col("_profit"), F.col("revenue")).alias("margin"))

@@ -41,3 +41,33 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
+
+
+def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version folder under ``base`` and switch to it.
+
+    Parquet cannot overwrite a table it is reading, and has no multi-file
+    transaction, so each write goes to a fresh ``v=<id>`` folder; the small
+    ``CURRENT`` pointer is replaced only once the data is fully written.
+    Readers of the previous version are never disturbed.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    version = uuid.uuid4().hex[:12]
+    path = f"{base.rstrip('/')}/v={version}"
+    write_table(df, path, partition_by=partition_by)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+        "overwrite").text(f"{base.rstrip('/')}/CURRENT")
+    return path
+
+
+def current_path(spark: SparkSession, base: str) -> str | None:
+    """Folder of the current version under ``base``, or None if none yet."""
+    from hemline.session import path_exists
+
+    pointer = f"{base.rstrip('/')}/CURRENT"
+    if not path_exists(spark, pointer):
+        return None
+    row = spark.read.text(pointer).first()
+    return None if row is None else f"{base.rstrip('/')}/v={row[0]}"
