@@ -11,7 +11,6 @@ batch on the executors, nothing gathered on the driver.
 from __future__ import annotations
 
 import ast
-
 import sys
 
 import pandas as pd
@@ -19,9 +18,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-
-DESCRIPTION_FIELDS = "parsed boolean, brand string, about_me string"
-IMAGES_FIELDS = "parsed boolean, items array<string>"
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+DESCRIPTION_FIELDS = StructType([
+    StructField("parsed", BooleanType()),
+    StructField("brand", StringType()),
+    StructField("about_me", StringType()),
+])
+IMAGES_FIELDS = StructType([
+    StructField("parsed", BooleanType()),
+    StructField("items", ArrayType(StringType())),
+])
 
 # Ship these helpers to executors by value, so workers need no copy of the
 # package on their path.
