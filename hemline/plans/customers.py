@@ -75,8 +75,10 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     m_edges = exact_quantiles(rfm, "Monetary", probs)
     n = rfm.count()
     ranked = number_rows(rfm, ["Frequency", "customer_id"], "_k")
+    # ceil(5 (k - 1) / (n - 1)) in exact integer arithmetic.
+    d = max(n - 1, 1)
     f = F.when(F.lit(n) <= 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.ceil(F.lit(5) * (F.col("_k") - 1) / F.lit(max(n - 1, 1)))))
+        F.greatest(F.lit(1), F.expr(f"(5 * (_k - 1) + {d - 1}) div {d}")))
     scored = ranked.select(
         "customer_id", "Recency", "Frequency", "Monetary",
         (F.lit(6) - bin_by_edges("Recency", r_edges)).cast("int").alias("r"),
