@@ -11,10 +11,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import PCA, StandardScaler, StopWordsRemover, VectorAssembler
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    RegexTokenizer,
+    StandardScaler,
+    StopWordsRemover,
+    VectorAssembler,
+)
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +33,7 @@ from hemline.functions.money import ratio
 from hemline.plans.catalog import priced, products, warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
+from hemline.session import path_exists
 from hemline.sources.tables import write_table
 
 TERMS = 500
@@ -29,6 +41,7 @@ COMPONENTS = 50
 CLUSTERS = 5
 SEED = 42
 RESTARTS = 10
+PARALLEL_FITS = 5
 
 
 def price_zscore(p: DataFrame) -> DataFrame:
@@ -42,54 +55,69 @@ def price_zscore(p: DataFrame) -> DataFrame:
 
 
 def tfidf(docs: DataFrame, id_col: str, text_col: str, terms: int = TERMS) -> DataFrame:
-    """(id, features) with an L2-normalised TF-IDF array over top terms."""
-    spark = docs.sparkSession
+    """(id, tfidf) sparse vectors over the ``terms`` most frequent terms.
+
+    Tokenising, counting and weighting are JVM transformers on sparse
+    vectors; only the vocabulary (``terms`` words with their document
+    frequencies) is gathered to fix the feature order.
+    """
     stop = StopWordsRemover.loadDefaultStopWords("english")
-    tokens = docs.select(id_col, F.explode(F.regexp_extract_all(
-        F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"(?U)\b\w\w+\b"), 0)).alias("t"))
-    tokens = tokens.where(~F.col("t").isin(stop))
-    tf = tokens.groupBy(id_col, "t").agg(F.count(F.lit(1)).alias("tf"))
-    n = docs.count()
-    vocab = (tf.groupBy("t").agg(F.sum("tf").alias("freq"), F.count(F.lit(1)).alias("df"))
-             .orderBy(F.col("freq").desc(), F.col("t").asc()).limit(terms)
-             .orderBy("t").collect())
+    text = docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
+    tok = RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=r"(?U)\b\w\w+\b",
+                         gaps=False, toLowercase=True, minTokenLength=2)
+    rm = StopWordsRemover(inputCol="_tok", outputCol="_words", stopWords=stop)
+    words = rm.transform(tok.transform(text)).select(id_col, "_words").persist()
+    n = words.count()
+    counts = (words.select(id_col, F.explode("_words").alias("t"))
+              .groupBy("t").agg(F.count(F.lit(1)).alias("freq"),
+                                F.count_distinct(id_col).alias("df")))
+    vocab = counts.orderBy(F.col("freq").desc(), F.col("t").asc()).limit(terms).collect()
     if not vocab:
-        return docs.select(id_col, F.array().cast("array<double>").alias("features"))
-    words = [r["t"] for r in vocab]
-    idf = F.create_map(*[x for r in vocab for x in
-                         (F.lit(r["t"]), F.lit(math.log((1 + n) / (1 + r["df"])) + 1.0))])
-    index = F.create_map(*[x for i, w in enumerate(words) for x in (F.lit(w), F.lit(i))])
-    weighted = (tf.where(F.col("t").isin(words))
-                .select(id_col, index[F.col("t")].alias("i"), (F.col("tf") * idf[F.col("t")]).alias("w")))
-    per = weighted.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("i", "w"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(words) - 1)),
-                        lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(F.map_values("m"), F.lit(0.0), lambda acc, v: acc + v * v))
-    vec = docs.select(id_col).join(per, id_col, "left").select(
-        id_col, F.when(F.col("m").isNull(), F.array_repeat(F.lit(0.0), len(words)))
-        .otherwise(F.transform(dense, lambda v: v / norm)).alias("features"))
-    return vec
+        words.unpersist()
+        return None
+    cv = CountVectorizerModel.from_vocabulary([r["t"] for r in vocab], inputCol="_words",
+                                              outputCol="_tf")
+    idf = Vectors.dense([math.log((1 + n) / (1 + r["df"])) + 1.0 for r in vocab])
+    weigh = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w")
+    unit = Normalizer(p=2.0, inputCol="_w", outputCol="tfidf")
+    out = unit.transform(weigh.transform(cv.transform(words))).select(id_col, "tfidf")
+    return out
 
 
 def cluster_products(spark: SparkSession, prods: DataFrame) -> DataFrame:
     """k-means over standardised [PCA(TF-IDF), price z-score]; best of restarts."""
     p = priced(prods).where(F.col("price_num").isNotNull() & F.col("category").isNotNull())
     p = price_zscore(p).select("product_id", "price_zscore", "description").checkpoint(eager=True)
+    if p.limit(1).count() == 0:
+        return p.select("product_id", "price_zscore", F.lit(0).alias("cluster_id"))
     tv = tfidf(p, "product_id", "description")
-    feats = p.join(tv, "product_id").withColumn("tfidf", array_to_vector("features"))
-    k = min(COMPONENTS, len(feats.select("features").first()["features"] or [0]))
-    pca = PCA(k=max(k, 1), inputCol="tfidf", outputCol="pcs").fit(feats)
-    x = pca.transform(feats)
-    x = VectorAssembler(inputCols=["pcs", "price_zscore"], outputCol="raw").transform(x)
+    if tv is None:
+        # No description has a usable term: cluster on price alone.
+        feats = p.persist()
+        x = VectorAssembler(inputCols=["price_zscore"], outputCol="raw").transform(feats)
+    else:
+        feats = p.join(tv, "product_id").persist()
+        dims = feats.select("tfidf").first()["tfidf"].size
+        pca = PCA(k=max(1, min(COMPONENTS, dims)), inputCol="tfidf", outputCol="pcs").fit(feats)
+        x = pca.transform(feats)
+        x = VectorAssembler(inputCols=["pcs", "price_zscore"], outputCol="raw").transform(x)
     x = StandardScaler(withMean=True, withStd=True, inputCol="raw", outputCol="x").fit(x).transform(x)
-    x = x.select("product_id", "price_zscore", "x").checkpoint(eager=True)
-    best = None
-    for i in range(RESTARTS):
-        model = KMeans(k=CLUSTERS, seed=SEED + i, featuresCol="x", predictionCol="cluster_id").fit(x)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1].transform(x).select(
+    # A fixed row layout makes the k-means starts, and so the result, repeatable.
+    x = (x.select("product_id", "price_zscore", "x")
+         .repartitionByRange("product_id").sortWithinPartitions("product_id")
+         .checkpoint(eager=True).persist())
+    feats.unpersist()
+
+    def fit(seed: int):
+        model = KMeans(k=CLUSTERS, seed=seed, featuresCol="x", predictionCol="cluster_id").fit(x)
+        return model.summary.trainingCost, seed, model
+
+    # The restarts are independent fits; running them side by side keeps
+    # the cluster busy instead of waiting on one small job after another.
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        fits = list(pool.map(fit, [SEED + i for i in range(RESTARTS)]))
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    return best[2].transform(x).select(
         "product_id", "price_zscore", F.col("cluster_id").cast("int").alias("cluster_id"))
 
 
@@ -102,10 +130,22 @@ def product_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
+def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product feature table, building it when it has not been built.
+
+    Reports read the table the clustering job maintains rather than
+    re-clustering the catalog for every chart.
+    """
+    dst = warehouse_path(spark, tables_dir, "fact_product_features")
+    if path_exists(spark, f"{dst}/_SUCCESS"):
+        return spark.read.parquet(dst)
+    return product_clustering(spark, tables_dir)
+
+
 def cluster_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prods = products(spark, tables_dir).select("product_id", "sku", "id_raw", "price",
-                                               "category", "description")
-    clusters = cluster_products(spark, prods).join(prods.select("product_id", "sku"), "product_id")
+    """Revenue and margin of the sales lines of each product cluster."""
+    prods = products(spark, tables_dir).select("product_id", "sku")
+    clusters = product_features(spark, tables_dir).join(prods, "product_id")
     lines = star_lines(spark, tables_dir).join(clusters.select("sku", "cluster_id"), "sku")
     g = lines.groupBy("cluster_id").agg(F.sum("total_amount").cast(TOTAL).alias("revenue"),
                                         F.sum("profit").alias("_p"))
