@@ -158,20 +158,23 @@ def product_size_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attributes(prods: DataFrame) -> DataFrame:
-    """Size and image counts and the cleaned description length."""
-    d = parse_description("description")
-    im = parse_images("images")
-    n_sizes = F.coalesce(F.size(F.split("size", ",", -1)), F.lit(0))
-    n_sizes = F.when(F.col("size").isNull(), F.lit(0)).otherwise(n_sizes)
-    clean = F.when(F.col("_d.parsed"), F.col("description")).otherwise(F.lit("[]"))
-    return (prods.withColumn("_d", d).withColumn("_im", im)
-            .select("*", n_sizes.cast("int").alias("num_sizes"),
-                    F.coalesce(F.size(F.col("_im.items")), F.lit(0)).cast("int").alias("num_images"),
-                    clean.alias("description_clean"))
-            .withColumn("num_images", F.greatest("num_images", F.lit(0)))
+    """Size and image counts and the cleaned description length.
+
+    When the descriptions were already parsed (``desc_parsed``), that flag
+    is reused instead of parsing the text a second time.
+    """
+    if "desc_parsed" in prods.columns:
+        parsed_ok = F.col("desc_parsed")
+    else:
+        parsed_ok = parse_description("description").getField("parsed")
+    n_sizes = F.when(F.col("size").isNull(), F.lit(0)).otherwise(F.size(F.split("size", ",", -1)))
+    clean = F.when(parsed_ok, F.col("description")).otherwise(F.lit("[]"))
+    n_images = F.coalesce(F.size(parse_images("images").getField("items")), F.lit(0))
+    return (prods.select("*", n_sizes.cast("int").alias("num_sizes"),
+                         n_images.cast("int").alias("num_images"),
+                         clean.alias("description_clean"))
             .withColumn("has_multiple_sizes", F.col("num_sizes") > 1)
-            .withColumn("desc_length_chars", F.length("description_clean").cast("int"))
-            .drop("_d", "_im"))
+            .withColumn("desc_length_chars", F.length("description_clean").cast("int")))
 
 
 def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,14 +203,26 @@ def category_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cats.select("category", text.category_group("category").alias("category_group"))
 
 
-def dim_product(raw_parsed: DataFrame, prods: DataFrame) -> DataFrame:
-    """Products with keys of their brand, category, colour and material."""
-    brand = dimension(raw_parsed, "brand_attr", "brand_id", "brand_attr")
-    cat = dimension(raw_parsed, "category", "category_id", "category")
-    color = dimension(raw_parsed, "color", "color_id", "color")
-    mat = dimension(raw_parsed, "about_me", "material_id", "about_me")
+def key_dimensions(raw_parsed: DataFrame) -> dict[str, DataFrame]:
+    """Brand, category, colour and material dimensions of the scrape."""
+    return {
+        "brand_attr": dimension(raw_parsed, "brand_attr", "brand_id", "brand_attr"),
+        "category": dimension(raw_parsed, "category", "category_id", "category"),
+        "color": dimension(raw_parsed, "color", "color_id", "color"),
+        "about_me": dimension(raw_parsed, "about_me", "material_id", "about_me"),
+    }
+
+
+def dim_product(raw_parsed: DataFrame, prods: DataFrame,
+                dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Products with keys of their brand, category, colour and material.
+
+    Each dimension is small next to the products, so the four lookups are
+    left to adaptive execution to broadcast once their size is known.
+    """
+    dims = dims or key_dimensions(raw_parsed)
     p = prods
-    for dim, col in ((brand, "brand_attr"), (cat, "category"), (color, "color"), (mat, "about_me")):
+    for col, dim in dims.items():
         p = p.join(dim, col, "left")
     return p.select("product_id", "sku", "name", "url", "brand_id", "category_id", "color_id",
                     "material_id", text.clean_price("price").alias("base_price"))
@@ -340,19 +355,22 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, dst: str) -> DataFrame:
     version = uuid.uuid4().hex[:12]
     base = f"{dst.rstrip('/')}/v={version}"
     parsed = with_attributes(raw).checkpoint(eager=True)
-    prods = dedupe(parsed)
-    attrs = attributes(prods)
+    prods = dedupe(parsed).persist()
+    attrs = attributes(prods).persist()
     dim_size = sizes(parsed)
     q33, q66 = bucket_edges(priced(prods))
+    dims = key_dimensions(parsed)
     tables = {
-        "dim_product": dim_product(parsed, prods).join(
+        "dim_product": dim_product(parsed, prods, dims).join(
             attrs.select("product_id", "has_multiple_sizes", "num_sizes", "num_images",
                          "description_clean"), "product_id"),
-        "dim_brand": dimension(parsed, "brand_attr", "brand_id", "brand_name"),
-        "dim_category": dimension(parsed, "category", "category_id", "category_name")
+        "dim_brand": dims["brand_attr"].withColumnRenamed("brand_attr", "brand_name"),
+        "dim_category": dims["category"].withColumnRenamed("category", "category_name")
         .withColumn("category_group", text.category_group("category_name")),
-        "dim_color": dimension(parsed, "color", "color_id", "color_name"),
-        "dim_material": materials(parsed),
+        "dim_color": dims["color"].withColumnRenamed("color", "color_name"),
+        "dim_material": dims["about_me"].select(
+            F.col("about_me").alias("material_desc"), "material_id",
+            text.main_material("about_me").alias("material_main")),
         "dim_size": dim_size,
         "bridge_product_size": bridge(prods, dim_size),
         "fact_product_attributes": priced(attrs).select(

@@ -523,3 +523,10 @@ def product_price_margin(spark: SparkSession, tables_dir: str, k: int = 200) ->
     return top.join(buckets, "sku", "left").select(
         "rank", "sku", "price_bucket", "revenue", "sum_unit_price", "avg_unit_price",
         ratio(F.col("_profit"), F.col("revenue")).alias("margin"))
+
+
+def revenue_trend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and profit per category, the trend chart by category."""
+    s = star_lines(spark, tables_dir)
+    return s.groupBy(F.trunc("sale_date", "month").alias("month"), "category").agg(
+        _sum_money("total_amount").alias("revenue"), _sum_money("profit").alias("profit"))

@@ -385,3 +385,9 @@ SELECT snapshot_date, store_id, sku, stock_on_hand, reorder_point
 FROM (SELECT DISTINCT * FROM stock_snapshots)
 WHERE stock_on_hand <= reorder_point AND store_id IN (SELECT store_id FROM stores)
 """
+
+REVENUE_TREND_BY_CATEGORY_SQL = f"""{WITH_STAR}
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, category,
+       sum(amount) AS revenue, sum(profit) AS profit
+FROM star GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     (sales.filter_sales, sales_sql.FILTER_SALES_SQL),
     (sales.sales_kpis, sales_sql.SALES_KPIS_SQL),
     (sales.revenue_trend, sales_sql.REVENUE_TREND_SQL),
+    (sales.revenue_trend_by_category, sales_sql.REVENUE_TREND_BY_CATEGORY_SQL),
     (sales.revenue_by_channel, sales_sql.REVENUE_BY_CHANNEL_SQL),
     (sales.revenue_by_customer_region, sales_sql.REVENUE_BY_CUSTOMER_REGION_SQL),
     (sales.orders_heatmap, sales_sql.ORDERS_HEATMAP_SQL),
@@ -101,6 +102,16 @@ def test_brand_queries_match_reference_sql(spark, sf001, name, sql):
     assert not problems, "\n".join(problems)
 
 
+def test_age_histogram_counts_every_current_customer(spark, sf001):
+    ages = stats.customer_age_histogram(spark, sf001).collect()
+    con = duck(sf001)
+    want = con.sql("""
+        SELECT count(age) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                ORDER BY updated_at DESC) AS rn FROM shoppers) WHERE rn = 1
+    """).fetchall()[0][0]
+    assert len(ages) == 20 and sum(r["customers"] for r in ages) == want
+
+
 def test_histogram_counts_every_priced_product(spark, sf001):
     star = catalog.catalog_star(spark, sf001).count()
     hist = stats.price_histogram(spark, sf001).collect()
