@@ -30,7 +30,7 @@ COVERAGE_GATE = 95.0
 
 def product_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(product_id, id_raw, brand, brand_normalized) for every product."""
-    p = products(spark, tables_dir).select("product_id", "id_raw", "name")
+    p = products(spark, tables_dir, "name").select("product_id", "id_raw", "name")
     b = p.withColumn("brand", text.brand_from_name("name"))
     return b.select("product_id", "id_raw", "brand",
                     F.when(F.col("brand").isNotNull(), text.normalize_brand("brand"))

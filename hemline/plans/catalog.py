@@ -74,8 +74,12 @@ def dedupe(raw: DataFrame) -> DataFrame:
     return number_rows(first, ["id_raw"], "product_id")
 
 
-def products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe(scrape(spark, tables_dir))
+def products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Deduplicated products carrying only ``cols`` (default: all columns)."""
+    raw = scrape(spark, tables_dir)
+    if cols:
+        raw = raw.select("id_raw", "sku", *[c for c in cols if c not in ("id_raw", "sku", "product_id")])
+    return dedupe(raw)
 
 
 def dedupe_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +198,7 @@ def images(prods: DataFrame) -> DataFrame:
 
 
 def product_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = products(spark, tables_dir).select("product_id", "sku", "id_raw", "images")
+    p = products(spark, tables_dir, "images").select("product_id", "sku", "id_raw", "images")
     return images(p).select("sku", "image_order", "image_url")
 
 
@@ -254,7 +258,7 @@ def bucket(price: str, q33, q66):
 
 
 def price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = priced(products(spark, tables_dir).select("product_id", "sku", "id_raw", "price"))
+    p = priced(products(spark, tables_dir, "price").select("product_id", "sku", "id_raw", "price"))
     q33, q66 = bucket_edges(p)
     return p.select("product_id", F.col("price_num").alias("price"),
                     bucket("price_num", q33, q66).alias("price_bucket"))
@@ -294,7 +298,7 @@ def catalog_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = priced(products(spark, tables_dir).select("product_id", "sku", "id_raw", "price",
+    p = priced(products(spark, tables_dir, "price", "category", "name").select("product_id", "sku", "id_raw", "price",
                                                   "category", "name"))
     kept = p.where(F.col("price_num").isNotNull() & F.col("category").isNotNull())
     return kept.select("product_id", "sku", F.col("price_num").alias("price"), "category",
@@ -308,7 +312,7 @@ def product_brands(prods: DataFrame) -> DataFrame:
 
 
 def top_by_product_count(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    p = product_brands(products(spark, tables_dir).select("product_id", "sku", "id_raw", "name"))
+    p = product_brands(products(spark, tables_dir, "name").select("product_id", "sku", "id_raw", "name"))
     g = p.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("products"))
     order = [F.col("products").desc(), F.col("brand").asc()]
     top = g.orderBy(*order).limit(k)
@@ -317,8 +321,7 @@ def top_by_product_count(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 def premium_brand_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = priced(product_brands(products(spark, tables_dir).select(
-        "product_id", "sku", "id_raw", "name", "price")))
+    p = priced(product_brands(products(spark, tables_dir, "name", "price").select("product_id", "sku", "id_raw", "name", "price")))
     g = (p.where(F.col("brand").isNotNull() & F.col("price_num").isNotNull())
          .groupBy("brand").agg(F.avg(F.col("price_num").cast("double")).alias("avg_price")))
     g = g.persist()
@@ -336,7 +339,7 @@ def brand_dimension(prods: DataFrame) -> DataFrame:
 
 def brand_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the brand dimension as one CSV file with a header; read it back."""
-    dim = brand_dimension(products(spark, tables_dir).select("product_id", "sku", "id_raw", "name"))
+    dim = brand_dimension(products(spark, tables_dir, "name").select("product_id", "sku", "id_raw", "name"))
     dst = warehouse_path(spark, tables_dir, "brand_export_csv")
     export_csv(dim.orderBy("brand_id"), dst)
     return (spark.read.option("header", True).schema("brand_id bigint, brand_name string")

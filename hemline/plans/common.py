@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions import text
+from hemline.functions.literals import parse_images
 from hemline.functions.money import line_economics
 from hemline.operators.versions import first_per_key, latest_per_key
 from hemline.sources.tables import read_table
@@ -25,9 +26,15 @@ def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "transaction_id", "loaded_at")
 
 
-def catalog_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per non-null sku, the catalog row scraped first (smallest id_raw)."""
+def catalog_products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """Per non-null sku, the catalog row scraped first (smallest id_raw).
+
+    Only ``cols`` (default: all) are carried, so wide text such as the
+    descriptions never travels through the shuffle unless it is needed.
+    """
     cat = read_table(spark, tables_dir, "catalog_scrape").where(F.col("sku").isNotNull())
+    if cols:
+        cat = cat.select("sku", "id_raw", *[c for c in cols if c not in ("sku", "id_raw")])
     return first_per_key(cat, "sku", "id_raw")
 
 
@@ -44,12 +51,17 @@ def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "customer_id", "updated_at")
 
 
-def star_products(spark: SparkSession, tables_dir: str, brands: bool = False) -> DataFrame:
+def star_products(spark: SparkSession, tables_dir: str, brands: bool = False,
+                  images: bool = False) -> DataFrame:
     """Categorised products keyed by sku, with per-product derived labels."""
-    prods = (catalog_products(spark, tables_dir)
+    extra = ["images"] if images else []
+    prods = (catalog_products(spark, tables_dir, "name", "category", *extra)
              .where(F.col("category").isNotNull())
-             .select("sku", F.col("name").alias("product_name"), "category",
-                     "images", "id_raw"))
+             .select("sku", F.col("name").alias("product_name"), "category", *extra, "id_raw"))
+    if images:
+        # Parsed once per product, before the join, not once per sales line.
+        items = parse_images("images").getField("items")
+        prods = prods.withColumn("num_images", F.coalesce(F.size(items), F.lit(0))).drop("images")
     prods = prods.withColumn("category_group", text.category_group("category"))
     if brands:
         prods = (prods.withColumn("brand", text.brand_from_name("product_name"))
@@ -58,7 +70,7 @@ def star_products(spark: SparkSession, tables_dir: str, brands: bool = False) ->
 
 
 def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
-               customers: bool = False) -> DataFrame:
+               customers: bool = False, images: bool = False) -> DataFrame:
     """Priced sales lines joined to store and product.
 
     Lines whose store is unknown or whose sku has no categorised product
@@ -68,7 +80,7 @@ def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
     """
     lines = valid_lines(spark, tables_dir)
     lines = (lines.join(F.broadcast(stores(spark, tables_dir)), "store_id")
-             .join(star_products(spark, tables_dir, brands), "sku"))
+             .join(star_products(spark, tables_dir, brands, images), "sku"))
     lines = line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
     if customers:
         cust = current_customers(spark, tables_dir).select(

@@ -123,7 +123,7 @@ def cluster_products(spark: SparkSession, prods: DataFrame) -> DataFrame:
 
 def product_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster priced products and replace the product feature table."""
-    prods = products(spark, tables_dir).select("product_id", "sku", "id_raw", "price",
+    prods = products(spark, tables_dir, "price", "category", "description").select("product_id", "sku", "id_raw", "price",
                                                "category", "description")
     dst = warehouse_path(spark, tables_dir, "fact_product_features")
     write_table(cluster_products(spark, prods), dst)
@@ -144,7 +144,7 @@ def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and margin of the sales lines of each product cluster."""
-    prods = products(spark, tables_dir).select("product_id", "sku")
+    prods = products(spark, tables_dir, "sku").select("product_id", "sku")
     clusters = product_features(spark, tables_dir).join(prods, "product_id")
     lines = star_lines(spark, tables_dir).join(clusters.select("sku", "cluster_id"), "sku")
     g = lines.groupBy("cluster_id").agg(F.sum("total_amount").cast(TOTAL).alias("revenue"),

@@ -46,7 +46,7 @@ def is_low(stock="stock_on_hand", reorder="reorder_point"):
 
 
 def _with_products(rows: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    prods = catalog_products(spark, tables_dir).select(
+    prods = catalog_products(spark, tables_dir, "name", "category").select(
         "sku", F.col("name").alias("product_name"), "category")
     return rows.join(prods, "sku")
 

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.literals import parse_images
 from hemline.functions.money import ratio
 from hemline.operators.numbering import running_totals
 from hemline.plans.common import star_lines, stores, valid_lines
@@ -427,8 +426,7 @@ def price_quantity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r for every ordered pair of four line measures."""
-    s = star_lines(spark, tables_dir).withColumn(
-        "num_images", F.coalesce(F.size(parse_images("images").getField("items")), F.lit(0)))
+    s = star_lines(spark, tables_dir, images=True)
     s = s.select(F.col("unit_price").cast("double").alias("unit_price"),
                  F.col("quantity").cast("double").alias("quantity"),
                  F.col("discount").cast("double").alias("discount"),
@@ -517,7 +515,7 @@ def product_price_margin(spark: SparkSession, tables_dir: str, k: int = 200) ->
         F.sum("profit").alias("_profit"))
     order = [F.col("revenue").desc(), F.col("sku").asc()]
     top = _with_rank(g, order, k)
-    prods = priced(products(spark, tables_dir).select("product_id", "sku", "id_raw", "price"))
+    prods = priced(products(spark, tables_dir, "price").select("product_id", "sku", "id_raw", "price"))
     q33, q66 = bucket_edges(prods)
     buckets = prods.select("sku", bucket("price_num", q33, q66).alias("price_bucket"))
     return top.join(buckets, "sku", "left").select(

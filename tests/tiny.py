@@ -1,4 +1,7 @@
-"""Write small hand-made input tables with the production schemas."""
+"""Write small hand-made input tables with the production schemas.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
