@@ -52,18 +52,19 @@ def brand_from_name(c) -> Column:
     The brand is the run of leading words whose first character is a Unicode
     upper-case letter, joined by one space; when the first word is not
     capitalised it is the first word alone. A null or empty name has no
-    brand; a name of white space only is 'Unknown'.
+    brand; a name of white space only is 'Unknown'. Written as regular
+    expressions so that it compiles into the generated code of the stage.
     """
     name = _col(c)
-    words = split_words(name)
-    starts_upper = F.transform(words, lambda w: w.rlike(r"^\p{javaUpperCase}"))
-    first_lower = F.array_position(starts_upper, False)
+    trimmed = strip_ws(name)
+    word = f"[^{WS_CHARS}]*"
+    lead = F.regexp_extract(trimmed, rf"^(\p{{javaUpperCase}}{word}(?:{WS}+\p{{javaUpperCase}}{word})*)", 1)
+    first = F.regexp_extract(trimmed, f"^([^{WS_CHARS}]+)", 1)
     return (
         F.when(name.isNull() | (name == ""), F.lit(None).cast("string"))
-        .when(F.size(words) == 0, F.lit("Unknown"))
-        .when(first_lower == 0, F.array_join(words, " "))
-        .when(first_lower == 1, F.element_at(words, 1))
-        .otherwise(F.array_join(F.slice(words, 1, (first_lower - 1).cast("int")), " "))
+        .when(trimmed == "", F.lit("Unknown"))
+        .when(lead != "", F.regexp_replace(lead, f"{WS}+", " "))
+        .otherwise(first)
     )
 
 

@@ -16,7 +16,7 @@ from hemline.functions import text
 from hemline.operators.leaders import greedy_leaders
 from hemline.operators.numbering import number_rows
 from hemline.operators.simjoin import similar_pairs as _similar_pairs
-from hemline.plans.catalog import products, warehouse_path
+from hemline.plans.catalog import first_rows, products, warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
 from hemline.sources.tables import count_rows, read_table, write_table
@@ -55,10 +55,17 @@ def extract_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-null raw spellings with their normalised form."""
-    pb = product_brands(spark, tables_dir).where(F.col("brand").isNotNull())
-    return pb.groupBy("brand").agg(F.first("brand_normalized").alias("brand_normalized"),
-                                   F.min("product_id").alias("first_product"))
+    """Distinct non-null raw spellings with their normalised form.
+
+    ``first_product`` is the smallest id_raw of a product carrying the
+    spelling; products are numbered in id_raw order, so it orders spellings
+    exactly as their first product does, without numbering the catalog.
+    """
+    raw = read_table(spark, tables_dir, "catalog_scrape").select("id_raw", "sku", "name")
+    pb = (first_rows(raw).withColumn("brand", text.brand_from_name("name"))
+          .where(F.col("brand").isNotNull()))
+    return pb.groupBy("brand").agg(F.min("id_raw").alias("first_product")).select(
+        "brand", text.normalize_brand("brand").alias("brand_normalized"), "first_product")
 
 
 def normalize_brands(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,11 +67,15 @@ def dedupe(raw: DataFrame) -> DataFrame:
     A null sku falls back to the row id as text, so such rows stay
     separate products. product_id follows id_raw.
     """
+    return number_rows(first_rows(raw), ["id_raw"], "product_id")
+
+
+def first_rows(raw: DataFrame) -> DataFrame:
+    """One row per sku (null skus keep their own row), without numbering."""
     keyed = raw.withColumn("sku", F.coalesce(F.col("sku"), F.col("id_raw").cast("string")))
-    first = (keyed.groupBy("sku")
-             .agg(F.min_by(F.struct(*[c for c in keyed.columns if c != "sku"]), "id_raw").alias("_r"))
-             .select("sku", "_r.*"))
-    return number_rows(first, ["id_raw"], "product_id")
+    return (keyed.groupBy("sku")
+            .agg(F.min_by(F.struct(*[c for c in keyed.columns if c != "sku"]), "id_raw").alias("_r"))
+            .select("sku", "_r.*"))
 
 
 def products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:

@@ -84,6 +84,13 @@ def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
     lines = line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
     if customers:
         cust = current_customers(spark, tables_dir).select(
-            "customer_id", F.col("region").alias("customer_region"), "join_date")
-        lines = lines.join(cust, "customer_id", "left")
+            "customer_id", F.col("region").alias("customer_region"), "join_date", "gender")
+        # Guest lines have no customer to look up; joining them would send
+        # every null key to the same task, so they bypass the join.
+        known = lines.where(F.col("customer_id").isNotNull()).join(cust, "customer_id", "left")
+        guests = (lines.where(F.col("customer_id").isNull())
+                  .withColumn("customer_region", F.lit(None).cast("string"))
+                  .withColumn("join_date", F.lit(None).cast("timestamp_ntz"))
+                  .withColumn("gender", F.lit(None).cast("string")))
+        lines = known.unionByName(guests)
     return lines
