@@ -42,6 +42,9 @@ def _read(spark: SparkSession, src: str, schema, files_per_batch: int | None) ->
         folder, name = folder.rsplit("/", 1)
     if name:
         reader = reader.option("pathGlobFilter", name)
+    else:
+        # Feed folders may hold nested part folders, as Spark writers make.
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 
