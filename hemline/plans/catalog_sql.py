@@ -124,3 +124,68 @@ a AS (SELECT brand, avg(price::DOUBLE) AS avg_price FROM b
 SELECT brand, avg_price, avg_price >= (SELECT quantile_cont(avg_price, 0.75) FROM a) AS is_premium_brand
 FROM a
 """
+
+CATALOG_KPIS_SQL = f"""WITH {PRODUCTS_ALL},
+p AS (SELECT product_id, size, {PRICE} AS price FROM products),
+pairs AS (SELECT DISTINCT product_id,
+                 regexp_replace(unnest(string_split(size, ',')), '^[{WS_BODY}]+|[{WS_BODY}]+$', '', 'g') AS l
+          FROM p WHERE size IS NOT NULL)
+SELECT count(*) AS products,
+       CASE WHEN count(*) = 0 THEN 'No Products' ELSE format('{{:,}}', count(*)) END AS products_label,
+       avg(price::DOUBLE) AS avg_price, min(price) AS min_price, max(price) AS max_price,
+       count(*) FILTER (WHERE size IS NOT NULL) AS products_with_sizes,
+       (SELECT count(*) FROM pairs) AS size_rows
+FROM p
+"""
+
+BRAND_EXPORT_CSV_SQL = f"""WITH {PRODUCTS_ALL},
+b AS (SELECT {brand_of('name')} AS brand, id_raw FROM products)
+SELECT row_number() OVER (ORDER BY min(id_raw)) AS brand_id, brand AS brand_name
+FROM b WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+EXTRACT_BRANDS_SQL = f"""WITH {PRODUCTS_ALL}
+SELECT product_id, {brand_of('name')} AS brand FROM products
+"""
+
+PRICES = f"""WITH {PRODUCTS_ALL},
+prices AS (SELECT category, {PRICE} AS price FROM products
+           WHERE category IS NOT NULL AND {PRICE} IS NOT NULL)"""
+
+PRICE_HISTOGRAM_SQL = f"""{PRICES},
+c AS (SELECT (price * 100)::BIGINT AS cents FROM prices),
+b AS (SELECT min(cents) AS lo, max(cents) AS hi FROM c),
+k AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least((cents - lo) * 30 // (hi - lo) + 1, 30) END AS bin
+      FROM c, b),
+bins AS (SELECT unnest(range(1, 31)) AS bin)
+SELECT bins.bin::INT AS bin, lo / 100.0 + (bins.bin - 1) * ((hi - lo) / 100.0 / 30) AS lower,
+       lo / 100.0 + bins.bin * ((hi - lo) / 100.0 / 30) AS upper,
+       (SELECT count(*) FROM k WHERE k.bin = bins.bin) AS products
+FROM bins, b
+"""
+
+PRICE_DENSITY_SQL = f"""{PRICES},
+s AS (SELECT count(*) AS n, stddev_samp(price::DOUBLE) AS sd, min(price::DOUBLE) AS lo,
+             max(price::DOUBLE) AS hi FROM prices),
+h AS (SELECT n, sd * pow(n, -0.2) AS h, lo, hi FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT unnest(range(0, 200)) AS point),
+grid AS (SELECT point, lo - 3 * h + point * ((hi + 3 * h) - (lo - 3 * h)) / 199 AS x, h, n FROM g, h)
+SELECT point::INT AS point, x,
+       sum(exp(-pow((x - price::DOUBLE) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM grid, prices GROUP BY point, x, h, n
+"""
+
+PRICE_BOX_STATS_SQL = f"""{PRICES},
+under AS (SELECT category, price::DOUBLE AS x FROM prices WHERE price < 300),
+top AS (SELECT category, count(*) AS products FROM under GROUP BY 1
+        ORDER BY products DESC, category LIMIT 10),
+q AS (SELECT category, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM under WHERE category IN (SELECT category FROM top)
+      GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.category, top.products, q1, median, q3,
+       min(x) FILTER (WHERE x >= lo) AS whisker_low, max(x) FILTER (WHERE x <= hi) AS whisker_high,
+       count(*) FILTER (WHERE x < lo OR x > hi) AS outliers
+FROM f JOIN top USING (category) JOIN under USING (category)
+GROUP BY f.category, top.products, q1, median, q3
+"""

@@ -391,3 +391,47 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, category,
        sum(amount) AS revenue, sum(profit) AS profit
 FROM star GROUP BY 1, 2
 """
+
+BRAND_PARENT_ROLLUP_SQL = f"""{WITH_STAR},
+r AS (SELECT brand, sum(amount)::DECIMAL(28,2) AS revenue FROM star WHERE brand IS NOT NULL GROUP BY 1),
+p AS (SELECT r.brand, coalesce(f.parent_name, r.brand) AS parent, r.revenue
+      FROM r LEFT JOIN brand_families f ON f.brand_name = r.brand),
+fam AS (SELECT parent, sum(revenue) AS family FROM p GROUP BY 1),
+top AS (SELECT parent, family FROM fam ORDER BY family DESC, parent LIMIT 1)
+SELECT p.brand, p.parent, p.revenue,
+       CASE WHEN p.parent = top.parent THEN top.family ELSE p.revenue END::DECIMAL(28,2) AS reported
+FROM p, top
+"""
+
+BASKET_AFFINITY_SQL = f"""{WITH_STAR},
+b AS (SELECT DISTINCT order_id, sku FROM star),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+single AS (SELECT sku, count(*) AS n_a FROM b GROUP BY 1),
+pairs AS (SELECT x.sku AS sku_a, y.sku AS sku_b, count(*) AS orders_ab
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.sku <> y.sku GROUP BY 1, 2
+          HAVING count(*) >= 5)
+SELECT sku_a, sku_b, orders_ab, orders_ab / n AS support, orders_ab / sa.n_a AS confidence,
+       orders_ab * n / (sa.n_a * sb.n_a) AS lift
+FROM pairs JOIN single sa ON sa.sku = sku_a JOIN single sb ON sb.sku = sku_b, n
+"""
+
+PRODUCT_PRICE_MARGIN_SQL = f"""{WITH_STAR},
+allp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY coalesce(sku, CAST(id_raw AS VARCHAR)) ORDER BY id_raw) AS rn
+    FROM catalog_scrape) WHERE rn = 1),
+pp AS (SELECT coalesce(sku, CAST(id_raw AS VARCHAR)) AS sku,
+              CASE WHEN regexp_matches(regexp_replace(price, '[^0-9.]', '', 'g'), '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
+                   THEN TRY_CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DECIMAL(18,2)) END AS price
+       FROM allp),
+e AS (SELECT quantile_cont(price, 0.33) AS q33, quantile_cont(price, 0.66) AS q66 FROM pp WHERE price IS NOT NULL),
+g AS (SELECT sku, sum(amount) AS revenue, sum(unit_price)::DECIMAL(28,2) AS sum_unit_price,
+             avg(unit_price::DOUBLE) AS avg_unit_price, sum(profit)::DOUBLE / sum(amount)::DOUBLE AS margin
+      FROM star GROUP BY 1)
+SELECT row_number() OVER (ORDER BY revenue DESC, g.sku)::INT AS rank, g.sku,
+       CASE WHEN pp.price IS NULL THEN NULL WHEN pp.price <= q33 THEN 'Low' WHEN pp.price <= q66 THEN 'Mid'
+            ELSE 'High' END AS price_bucket,
+       revenue, sum_unit_price, avg_unit_price, margin
+FROM g LEFT JOIN pp ON pp.sku = g.sku, e
+ORDER BY revenue DESC, g.sku LIMIT 200
+"""

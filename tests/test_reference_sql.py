@@ -2,7 +2,7 @@
 
 import pytest
 
-from hemline.plans import (catalog, catalog_sql, customers, customers_sql, inventory,
+from hemline.plans import (catalog, catalog_sql, customers, customers_sql, features, inventory,
                            inventory_sql, loads, quality, quality_sql, sales, sales_sql, stats)
 from hemline.streaming import feeds
 from tests.compare import compare, duck
@@ -72,6 +72,13 @@ CASES = [
     (catalog.price_bucket_share, catalog_sql.PRICE_BUCKET_SHARE_SQL),
     (catalog.top_by_product_count, catalog_sql.TOP_BY_PRODUCT_COUNT_SQL),
     (catalog.premium_brand_flag, catalog_sql.PREMIUM_BRAND_FLAG_SQL),
+    (catalog.catalog_kpis, catalog_sql.CATALOG_KPIS_SQL),
+    (catalog.brand_export_csv, catalog_sql.BRAND_EXPORT_CSV_SQL),
+    (stats.price_histogram, catalog_sql.PRICE_HISTOGRAM_SQL),
+    (stats.price_density, catalog_sql.PRICE_DENSITY_SQL),
+    (stats.price_box_stats, catalog_sql.PRICE_BOX_STATS_SQL),
+    (sales.product_price_margin, sales_sql.PRODUCT_PRICE_MARGIN_SQL),
+    (features.basket_affinity, sales_sql.BASKET_AFFINITY_SQL),
     (customers.rfm_segmentation, customers_sql.RFM_SEGMENTATION_SQL),
     (customers.segment_distribution, customers_sql.SEGMENT_DISTRIBUTION_SQL),
     (customers.segment_category_matrix, customers_sql.SEGMENT_CATEGORY_MATRIX_SQL),
@@ -82,6 +89,8 @@ CASES = [
 ]
 
 BRAND_CASES = [
+    ("extract_brands", catalog_sql.EXTRACT_BRANDS_SQL),
+    ("brand_parent_rollup", sales_sql.BRAND_PARENT_ROLLUP_SQL),
     ("brand_short_name", catalog_sql.BRAND_SHORT_NAME_SQL),
     ("normalize_brands", catalog_sql.NORMALIZE_BRANDS_SQL),
     ("brand_collisions", catalog_sql.BRAND_COLLISIONS_SQL),
