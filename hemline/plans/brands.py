@@ -19,7 +19,7 @@ from hemline.operators.simjoin import similar_pairs as _similar_pairs
 from hemline.plans.catalog import first_rows, products, warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
-from hemline.sources.tables import count_rows, read_table, write_table
+from hemline.sources.tables import commit_version, count_rows, new_version, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,10 @@ def extract_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
            .agg(F.min("id_raw").alias("_first")))
     dim = number_rows(dim, ["_first"], "brand_id").select("brand_id", F.col("brand").alias("brand_name"))
     linked = pb.join(dim.withColumnRenamed("brand_name", "brand"), "brand", "left")
-    dst = warehouse_path(spark, tables_dir, "brands_from_names")
-    write_table(dim, f"{dst}/dim_brand")
-    write_table(linked.select("product_id", "brand_id"), f"{dst}/product_brand")
+    version = new_version(warehouse_path(spark, tables_dir, "brands_from_names"))
+    write_table(dim, f"{version}/dim_brand")
+    write_table(linked.select("product_id", "brand_id"), f"{version}/product_brand")
+    commit_version(spark, version)
     return pb.select("product_id", "brand")
 
 
@@ -140,18 +141,20 @@ def build_brand_master(spark: SparkSession, tables_dir: str, dst: str) -> DataFr
                      ["alias_text"], "alias_id").select(
         "alias_id", "brand_master_id", "alias_text", F.lit("dim_brand").alias("source"),
         F.lit(1.0).alias("confidence"))
-    write_table(bm, f"{dst}/brand_master")
-    write_table(ba, f"{dst}/brand_alias")
+    version = new_version(dst)
+    write_table(bm, f"{version}/brand_master")
+    write_table(ba, f"{version}/brand_alias")
     links = product_links(product_brands(spark, tables_dir), aliases)
-    write_table(links, f"{dst}/product_brand_master")
-    stored = spark.read.parquet(f"{dst}/product_brand_master")
+    write_table(links, f"{version}/product_brand_master")
+    commit_version(spark, version)
+    stored = spark.read.parquet(f"{version}/product_brand_master")
     cov = stored.agg(F.count(F.lit(1)).alias("n"), F.count_if("linked").alias("k")).first()
     coverage = 100.0 * cov["k"] / cov["n"] if cov["n"] else 0.0
     log.info("brand master: %.2f%% of products linked", coverage)
     if coverage < COVERAGE_GATE:
         log.warning("brand link coverage %.2f%% is under %.0f%%", coverage, COVERAGE_GATE)
-    al = spark.read.parquet(f"{dst}/brand_alias")
-    mm = spark.read.parquet(f"{dst}/brand_master")
+    al = spark.read.parquet(f"{version}/brand_alias")
+    mm = spark.read.parquet(f"{version}/brand_master")
     return al.join(mm.select("brand_master_id", "brand_canonical"), "brand_master_id").select(
         "alias_text", "brand_canonical", "brand_master_id")
 

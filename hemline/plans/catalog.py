@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,17 @@ from hemline.operators.numbering import number_rows
 from hemline.operators.quantiles import exact_quantiles
 from hemline.schemas import CATALOG_SCRAPE
 from hemline.session import work_path
-from hemline.sources.tables import count_rows, export_csv, read_table, table_path, write_table
+from hemline.sources.tables import (
+    commit_version,
+    count_rows,
+    current_path,
+    export_csv,
+    new_version,
+    read_table,
+    table_path,
+    write_table,
+    write_version,
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +54,7 @@ def ingest_catalog(spark: SparkSession, src: str, dst: str, fmt: str = "parquet"
     source and the landed table are compared; a mismatch fails the job.
     """
     raw = spark.read.schema(CATALOG_SCRAPE).format(fmt).load(src)
-    write_table(raw, dst, mode="overwrite")
-    landed = spark.read.schema(CATALOG_SCRAPE).parquet(dst)
+    landed = spark.read.schema(CATALOG_SCRAPE).parquet(write_version(raw, dst))
     n_in, n_out = count_rows(raw), count_rows(landed)
     if n_in != n_out:
         raise RuntimeError(f"landed {n_out} rows of {n_in}")
@@ -344,7 +352,7 @@ def brand_dimension(prods: DataFrame) -> DataFrame:
 def brand_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the brand dimension as one CSV file with a header; read it back."""
     dim = brand_dimension(products(spark, tables_dir, "name").select("product_id", "sku", "id_raw", "name"))
-    dst = warehouse_path(spark, tables_dir, "brand_export_csv")
+    dst = new_version(warehouse_path(spark, tables_dir, "brand_export_csv"))
     export_csv(dim.orderBy("brand_id"), dst)
     return (spark.read.option("header", True).schema("brand_id bigint, brand_name string")
             .csv(dst))
@@ -356,11 +364,11 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, dst: str) -> DataFrame:
     """Rebuild the eight catalog tables as a new version, then switch to it.
 
     Parquet has no multi-table transaction, so each run writes a fresh
-    version folder and only then repoints ``CURRENT``; readers never see a
-    half-written set. Returns (table, rows, path) for the version.
+    version folder and marks it committed only after all eight tables are
+    written; readers take the newest committed set and never see a
+    half-written one. Returns (table, rows, path) for the version.
     """
-    version = uuid.uuid4().hex[:12]
-    base = f"{dst.rstrip('/')}/v={version}"
+    base = new_version(dst)
     parsed = with_attributes(raw).checkpoint(eager=True)
     prods = dedupe(parsed).persist()
     attrs = attributes(prods).persist()
@@ -391,13 +399,13 @@ def refresh_catalog(spark: SparkSession, raw: DataFrame, dst: str) -> DataFrame:
         path = f"{base}/{name}"
         write_table(df, path)
         summary.append((name, count_rows(spark.read.parquet(path)), path))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite").text(f"{dst.rstrip('/')}/CURRENT")
+    commit_version(spark, base)
     return spark.createDataFrame(summary, "table string, rows bigint, path string")
 
 
-def current_version(spark: SparkSession, dst: str) -> str:
-    return spark.read.text(f"{dst.rstrip('/')}/CURRENT").first()[0]
+def current_catalog(spark: SparkSession, dst: str) -> str | None:
+    """Folder of the newest complete catalog version under ``dst``."""
+    return current_path(spark, dst, marker="_committed/_SUCCESS")
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from hemline.operators.quantiles import exact_quantiles
 from hemline.plans.catalog import warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
-from hemline.sources.tables import write_table
+from hemline.sources.tables import write_version
 
 # RFM segment rules in priority order; the first rule that holds names the
 # customer's segment, and anyone matching none is "Others".
@@ -108,8 +108,7 @@ def segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and label every buying customer and replace the segment table."""
     dst = warehouse_path(spark, tables_dir, "analysis_rfm_segments")
-    write_table(segments(spark, tables_dir), dst, mode="overwrite")
-    return spark.read.parquet(dst)
+    return spark.read.parquet(write_version(segments(spark, tables_dir), dst))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,8 +33,7 @@ from hemline.functions.money import ratio
 from hemline.plans.catalog import priced, products, warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
-from hemline.session import path_exists
-from hemline.sources.tables import write_table
+from hemline.sources.tables import current_path, write_version
 
 TERMS = 500
 COMPONENTS = 50
@@ -126,8 +125,7 @@ def product_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     prods = products(spark, tables_dir, "price", "category", "description").select("product_id", "sku", "id_raw", "price",
                                                "category", "description")
     dst = warehouse_path(spark, tables_dir, "fact_product_features")
-    write_table(cluster_products(spark, prods), dst)
-    return spark.read.parquet(dst)
+    return spark.read.parquet(write_version(cluster_products(spark, prods), dst))
 
 
 def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +134,9 @@ def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reports read the table the clustering job maintains rather than
     re-clustering the catalog for every chart.
     """
-    dst = warehouse_path(spark, tables_dir, "fact_product_features")
-    if path_exists(spark, f"{dst}/_SUCCESS"):
-        return spark.read.parquet(dst)
+    current = current_path(spark, warehouse_path(spark, tables_dir, "fact_product_features"))
+    if current is not None:
+        return spark.read.parquet(current)
     return product_clustering(spark, tables_dir)
 
 

@@ -19,8 +19,10 @@ from hemline.operators.versions import latest_per_key
 from hemline.plans.catalog import warehouse_path
 from hemline.schemas import ORDER_LINES, SHOPPERS, STOCK_SNAPSHOTS
 from hemline.sources.tables import (
+    commit_version,
     count_rows,
     current_path,
+    new_version,
     read_table,
     table_path,
     write_table,
@@ -42,20 +44,20 @@ def price_records(records: DataFrame) -> DataFrame:
         "sale_month", F.date_format("sold_at", "yyyy-MM"))
 
 
-def load_order_lines(spark: SparkSession, src: str, dst: str) -> dict:
+def load_order_lines(spark: SparkSession, src: str, dst: str) -> tuple[dict, str]:
     """Full load of the order-line feed into the sales fact.
 
-    The fact is written partitioned by sale month. Returns the counts of
-    records read, dropped as superseded or repeated, and rows written.
+    The fact is written as a new version, partitioned by sale month.
+    Returns the counts of records read, dropped as superseded or repeated,
+    and rows written, with the version folder.
     """
     records = spark.read.schema(ORDER_LINES).parquet(src)
-    fact = price_records(records)
-    write_table(fact, dst, mode="overwrite", partition_by=["sale_month"])
+    path = write_version(price_records(records), dst, partition_by=["sale_month"])
     n_read = count_rows(records)
-    n_written = count_rows(spark.read.parquet(dst))
+    n_written = count_rows(spark.read.parquet(path))
     report = {"read": n_read, "dropped": n_read - n_written, "written": n_written}
     log.info("order lines load: %s", report)
-    return report
+    return report, path
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +66,8 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def order_lines_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     dst = warehouse_path(spark, tables_dir, "fact_sales")
-    load_order_lines(spark, table_path(tables_dir, "order_lines"), dst)
-    return read_fact(spark, dst).select(*[c for c in FACT_COLUMNS if c != "loaded_at"])
+    _, path = load_order_lines(spark, table_path(tables_dir, "order_lines"), dst)
+    return read_fact(spark, path).select(*[c for c in FACT_COLUMNS if c != "loaded_at"])
 
 
 def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> str:
@@ -117,11 +119,13 @@ def load_stock_snapshots(spark: SparkSession, src: str, dst: str) -> DataFrame:
     values) are all kept and listed in a side table for follow-up.
     """
     counts = spark.read.schema(STOCK_SNAPSHOTS).parquet(src).distinct()
-    write_table(counts, f"{dst}/fact_inventory", partition_by=["snapshot_date"])
-    stored = spark.read.parquet(f"{dst}/fact_inventory")
+    version = new_version(dst)
+    write_table(counts, f"{version}/fact_inventory", partition_by=["snapshot_date"])
+    stored = spark.read.parquet(f"{version}/fact_inventory")
     conflicts = (stored.groupBy("snapshot_date", "store_id", "sku")
                  .agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1))
-    write_table(conflicts, f"{dst}/inventory_recounts")
+    write_table(conflicts, f"{version}/inventory_recounts")
+    commit_version(spark, version)
     return stored.select(*[f.name for f in STOCK_SNAPSHOTS.fields])
 
 

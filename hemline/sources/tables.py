@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet: append, overwrite or fail if present."""
+    """Write a table as Parquet. By default a path that exists is an error."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,43 +31,66 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a table as one CSV file with a header line.
+    """Write a table as one CSV file with a header line into a new folder.
 
     One file is what spreadsheet users expect; the rows are already a small
     dimension when this is used, so a single writer task is bounded.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
 
 
+def new_version(base: str) -> str:
+    """A fresh version folder below ``base``; names sort by creation time."""
+    import time
+    import uuid
+
+    return f"{base.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version folder under ``base`` and switch to it.
+    """Write ``df`` as a new version of the table at ``base``.
 
-    Parquet cannot overwrite a table it is reading, and has no multi-file
-    transaction, so each write goes to a fresh ``v=<id>`` folder; the small
-    ``CURRENT`` pointer is replaced only once the data is fully written.
-    Readers of the previous version are never disturbed.
+    Nothing is overwritten or deleted: every write goes to a new folder and
+    readers take the newest one whose ``_SUCCESS`` marker shows the write
+    finished. A crash mid-write leaves an unmarked folder that is ignored,
+    and readers of an older version are never disturbed. Old versions can
+    be expired by the operator's retention policy.
     """
-    import uuid
-
-    spark = df.sparkSession
-    version = uuid.uuid4().hex[:12]
-    path = f"{base.rstrip('/')}/v={version}"
+    path = new_version(base)
     write_table(df, path, partition_by=partition_by)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "overwrite").text(f"{base.rstrip('/')}/CURRENT")
     return path
 
 
-def current_path(spark: SparkSession, base: str) -> str | None:
-    """Folder of the current version under ``base``, or None if none yet."""
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Mark a multi-table version folder as complete."""
+    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode(
+        "errorifexists").parquet(f"{path}/_committed")
+
+
+def _versions(spark: SparkSession, base: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted((n for n in names if n.startswith("v=")), reverse=True)
+
+
+def current_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """Newest finished version folder under ``base``, or None if none yet.
+
+    ``marker`` is ``_SUCCESS`` for one table, ``_committed/_SUCCESS`` for a
+    set of tables written together.
+    """
     from hemline.session import path_exists
 
-    pointer = f"{base.rstrip('/')}/CURRENT"
-    if not path_exists(spark, pointer):
-        return None
-    row = spark.read.text(pointer).first()
-    return None if row is None else f"{base.rstrip('/')}/v={row[0]}"
+    for name in _versions(spark, base):
+        path = f"{base.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/{marker}"):
+            return path
+    return None
