@@ -35,10 +35,10 @@ from hemline.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def warehouse_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+def warehouse_path(spark: SparkSession, tables_dir: str, name: str, *more: str) -> str:
     """Where a job over ``tables_dir`` keeps its output table ``name``."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return work_path(spark, "warehouse", tag, name)
+    return work_path(spark, "warehouse", tag, name, *more)
 
 
 def scrape(spark: SparkSession, tables_dir: str) -> DataFrame:

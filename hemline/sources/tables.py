@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,10 @@ def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
 
 
+# Version folders are named v=<creation time in ns, 20 digits>-<8 hex digits>.
+VERSION_NAME = re.compile(r"v=[0-9]{20}-[0-9a-f]{8}")
+
+
 def new_version(base: str) -> str:
     """A fresh version folder below ``base``; names sort by creation time."""
     import time
@@ -78,7 +84,7 @@ def _versions(spark: SparkSession, base: str) -> list[str]:
     if not fs.exists(root):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted((n for n in names if n.startswith("v=")), reverse=True)
+    return sorted((n for n in names if VERSION_NAME.fullmatch(n)), reverse=True)
 
 
 def current_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:

@@ -48,11 +48,26 @@ def _read(spark: SparkSession, src: str, schema, files_per_batch: int | None) ->
     return reader.parquet(folder)
 
 
+# Stream state (progress and tables) lives under a folder named for its
+# layout, so state written by an incompatible layout is never resumed.
+STATE_LAYOUT = "state-v2"
+
+
 def _table(spark: SparkSession, base: str) -> DataFrame | None:
     path = current_path(spark, base)
     return None if path is None else spark.read.parquet(path)
 
 
+def _result(spark: SparkSession, base: str) -> DataFrame:
+    """The stream's table, or a clear error when progress outlived it."""
+    path = current_path(spark, base)
+    if path is None:
+        raise RuntimeError(
+            f"no table under {base}; its checkpoint records progress without the table, "
+            "so restore the table or start from a new checkpoint")
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ order lines
 
 def ingest_order_lines(spark: SparkSession, src: str, base: str, checkpoint: str,
@@ -62,7 +77,7 @@ def ingest_order_lines(spark: SparkSession, src: str, base: str, checkpoint: str
         merge_order_lines(batch.sparkSession, base, batch)
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    return spark.read.parquet(current_path(spark, base)).select(
+    return _result(spark, base).select(
         "transaction_id", "order_id", "sold_at", "store_id", "customer_id", "sku",
         "quantity", "total_amount", "profit", "loaded_at")
 
@@ -105,7 +120,7 @@ def daily_revenue(spark: SparkSession, src: str, base: str, checkpoint: str,
         b.unpersist()
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    lines = _table(spark, f"{base}/lines")
+    lines = _result(spark, f"{base}/lines")
     return lines.groupBy(F.to_date("sold_at").alias("sale_date")).agg(
         F.sum("amount").cast(TOTAL).alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
@@ -135,7 +150,7 @@ def store_hourly_orders(spark: SparkSession, src: str, base: str, checkpoint: st
         write_version(rows.distinct(), base)
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    t = _table(spark, base)
+    t = _result(spark, base)
     return t.groupBy("store_id", "window_start").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("transaction_id").alias("lines")).select(*keys[:2], "orders", "lines")
@@ -163,7 +178,7 @@ def low_stock_alerts(spark: SparkSession, src: str, stores: DataFrame, base: str
         write_version(rows, base)
 
     _run(_read(spark, src, STOCK_SNAPSHOTS, files_per_batch), checkpoint, apply)
-    return _table(spark, base).select("snapshot_date", "store_id", "sku", "stock_on_hand",
+    return _result(spark, base).select("snapshot_date", "store_id", "sku", "stock_on_hand",
                                       "reorder_point")
 
 
@@ -172,7 +187,7 @@ def low_stock_alerts(spark: SparkSession, src: str, stores: DataFrame, base: str
 def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     from hemline.plans.catalog import warehouse_path
 
-    base = warehouse_path(spark, tables_dir, f"stream_{name}")
+    base = warehouse_path(spark, tables_dir, f"stream_{name}", STATE_LAYOUT)
     return f"{base}/table", f"{base}/checkpoint"
 
 
