@@ -86,6 +86,14 @@ def first_rows(raw: DataFrame) -> DataFrame:
             .select("sku", "_r.*"))
 
 
+def first_products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The same products as :func:`products`, for reports that need no
+    product_id: the numbering pass is skipped."""
+    raw = scrape(spark, tables_dir).select(
+        "id_raw", "sku", *[c for c in cols if c not in ("id_raw", "sku")])
+    return first_rows(raw)
+
+
 def products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Deduplicated products carrying only ``cols`` (default: all columns)."""
     raw = scrape(spark, tables_dir)
@@ -194,7 +202,7 @@ def attributes(prods: DataFrame) -> DataFrame:
 
 
 def product_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = attributes(products(spark, tables_dir))
+    p = attributes(first_products(spark, tables_dir, "size", "images", "description"))
     return p.select("sku", "num_sizes", "has_multiple_sizes", "num_images", "desc_length_chars")
 
 
@@ -210,7 +218,7 @@ def images(prods: DataFrame) -> DataFrame:
 
 
 def product_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = products(spark, tables_dir, "images").select("product_id", "sku", "id_raw", "images")
+    p = first_products(spark, tables_dir, "images").withColumn("product_id", F.lit(None).cast("long"))
     return images(p).select("sku", "image_order", "image_url")
 
 
@@ -289,15 +297,14 @@ def catalog_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     The size pairs are counted apart from the products, so the bridge does
     not fan out the price measures.
     """
-    raw = scrape(spark, tables_dir)
-    p = priced(dedupe(raw.select("id_raw", "sku", "price", "size")))
+    p = priced(first_products(spark, tables_dir, "price", "size")).persist()
     head = p.agg(
         F.count(F.lit(1)).alias("products"),
         F.avg(F.col("price_num").cast("double")).alias("avg_price"),
         F.min("price_num").alias("min_price"), F.max("price_num").alias("max_price"),
         F.count_if(F.col("size").isNotNull()).alias("products_with_sizes"))
     pairs = (p.where(F.col("size").isNotNull())
-             .select("product_id", F.explode(text.size_pieces("size")).alias("l"))
+             .select("sku", F.explode(text.size_pieces("size")).alias("l"))
              .distinct().agg(F.count(F.lit(1)).alias("size_rows")))
     h = head.first()
     s = pairs.first()
@@ -324,7 +331,7 @@ def product_brands(prods: DataFrame) -> DataFrame:
 
 
 def top_by_product_count(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    p = product_brands(products(spark, tables_dir, "name").select("product_id", "sku", "id_raw", "name"))
+    p = product_brands(first_products(spark, tables_dir, "name"))
     g = p.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("products"))
     order = [F.col("products").desc(), F.col("brand").asc()]
     top = g.orderBy(*order).limit(k)
@@ -333,7 +340,7 @@ def top_by_product_count(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 def premium_brand_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = priced(product_brands(products(spark, tables_dir, "name", "price").select("product_id", "sku", "id_raw", "name", "price")))
+    p = priced(product_brands(first_products(spark, tables_dir, "name", "price")))
     g = (p.where(F.col("brand").isNotNull() & F.col("price_num").isNotNull())
          .groupBy("brand").agg(F.avg(F.col("price_num").cast("double")).alias("avg_price")))
     g = g.persist()
@@ -351,7 +358,7 @@ def brand_dimension(prods: DataFrame) -> DataFrame:
 
 def brand_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the brand dimension as one CSV file with a header; read it back."""
-    dim = brand_dimension(products(spark, tables_dir, "name").select("product_id", "sku", "id_raw", "name"))
+    dim = brand_dimension(first_products(spark, tables_dir, "name"))
     dst = new_version(warehouse_path(spark, tables_dir, "brand_export_csv"))
     export_csv(dim.orderBy("brand_id"), dst)
     return (spark.read.option("header", True).schema("brand_id bigint, brand_name string")

@@ -505,7 +505,7 @@ def slice_facts(spark: SparkSession, tables_dir: str, store_type: str = "Physica
 
 def product_price_margin(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
     """The top-revenue skus with their catalog price bucket and margin."""
-    from hemline.plans.catalog import bucket, bucket_edges, priced, products
+    from hemline.plans.catalog import bucket, bucket_edges, first_products, priced
 
     s = star_lines(spark, tables_dir)
     g = s.groupBy("sku").agg(
@@ -515,7 +515,7 @@ def product_price_margin(spark: SparkSession, tables_dir: str, k: int = 200) ->
         F.sum("profit").alias("_profit"))
     order = [F.col("revenue").desc(), F.col("sku").asc()]
     top = _with_rank(g, order, k)
-    prods = priced(products(spark, tables_dir, "price").select("product_id", "sku", "id_raw", "price"))
+    prods = priced(first_products(spark, tables_dir, "price"))
     q33, q66 = bucket_edges(prods)
     buckets = prods.select("sku", bucket("price_num", q33, q66).alias("price_bucket"))
     return top.join(buckets, "sku", "left").select(
