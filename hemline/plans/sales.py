@@ -528,3 +528,29 @@ def revenue_trend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     s = star_lines(spark, tables_dir)
     return s.groupBy(F.trunc("sale_date", "month").alias("month"), "category").agg(
         _sum_money("total_amount").alias("revenue"), _sum_money("profit").alias("profit"))
+
+
+def category_group_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, profit, orders and mean unit price per category family."""
+    s = star_lines(spark, tables_dir)
+    return s.groupBy("category_group").agg(
+        _sum_money("total_amount").alias("revenue"),
+        _sum_money("profit").alias("profit"),
+        _orders().alias("orders"),
+        F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"))
+
+
+def category_group_month_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin per category family and year-month as a full grid.
+
+    Unlike the revenue grid, a cell without sales has no margin: it stays
+    null rather than 0. Built by pivoting on the months that have sales.
+    """
+    s = star_lines(spark, tables_dir).withColumn("year_month", _year_month())
+    months = [r[0] for r in s.select("year_month").distinct().orderBy("year_month").collect()]
+    if not months:
+        return spark.createDataFrame([], "category_group string, year_month string, margin double")
+    cell = ratio(F.sum("profit"), F.sum("total_amount"))
+    wide = s.groupBy("category_group").pivot("year_month", months).agg(cell)
+    long = wide.unpivot("category_group", months, "year_month", "margin")
+    return long.select("category_group", "year_month", F.col("margin").cast("double"))

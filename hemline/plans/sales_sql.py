@@ -435,3 +435,20 @@ SELECT row_number() OVER (ORDER BY revenue DESC, g.sku)::INT AS rank, g.sku,
 FROM g LEFT JOIN pp ON pp.sku = g.sku, e
 ORDER BY revenue DESC, g.sku LIMIT 200
 """
+
+CATEGORY_GROUP_PERFORMANCE_SQL = f"""{WITH_STAR}
+SELECT category_group, sum(amount) AS revenue, sum(profit) AS profit,
+       count(DISTINCT order_id) AS orders, avg(unit_price::DOUBLE) AS avg_unit_price
+FROM star GROUP BY 1
+"""
+
+CATEGORY_GROUP_MONTH_MARGIN_SQL = f"""{WITH_STAR},
+groups AS (SELECT DISTINCT category_group FROM star),
+months AS (SELECT DISTINCT strftime(sold_at, '%Y-%m') AS year_month FROM star),
+cells AS (SELECT category_group, strftime(sold_at, '%Y-%m') AS year_month,
+                 sum(profit)::DOUBLE / nullif(sum(amount), 0)::DOUBLE AS margin
+          FROM star GROUP BY 1, 2)
+SELECT g.category_group, m.year_month, c.margin
+FROM groups g CROSS JOIN months m
+LEFT JOIN cells c ON c.category_group = g.category_group AND c.year_month = m.year_month
+"""

@@ -21,6 +21,8 @@ CASES = [
     (sales.product_profitability, sales_sql.PRODUCT_PROFITABILITY_SQL),
     (sales.category_performance, sales_sql.CATEGORY_PERFORMANCE_SQL),
     (sales.category_month_matrix, sales_sql.CATEGORY_MONTH_MATRIX_SQL),
+    (sales.category_group_performance, sales_sql.CATEGORY_GROUP_PERFORMANCE_SQL),
+    (sales.category_group_month_margin, sales_sql.CATEGORY_GROUP_MONTH_MARGIN_SQL),
     (sales.monthly_revenue_by_year, sales_sql.MONTHLY_REVENUE_BY_YEAR_SQL),
     (sales.basket_size_distribution, sales_sql.BASKET_SIZE_DISTRIBUTION_SQL),
     (sales.orders_by_price_bin, sales_sql.ORDERS_BY_PRICE_BIN_SQL),
