@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Batch jobs need no web UI; pass it in ``extra`` to turn it back on.
+    "spark.ui.enabled": "false",
 }
 
 
