@@ -42,24 +42,33 @@ def build_session(master: str | None = None, app_name: str = "hemline",
     return builder.getOrCreate()
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: writing to a machine-local temporary
-    folder would lose data as soon as an executor goes away.
+    Resolved once per application, so every job of a session (and every
+    restart of a stream) finds its tables and progress in the same place.
+    Raises on a cluster that names no folder: writing to a machine-local
+    temporary folder would lose data as soon as an executor goes away.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder")
         # In local mode every executor is this process, so a fresh folder
         # on this machine is shared by all of them.
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    _ROOTS[app] = root.rstrip("/")
+    return _ROOTS[app]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
