@@ -155,7 +155,8 @@ def basket_affinity(spark: SparkSession, tables_dir: str, min_orders: int = 5) -
 
     FP-Growth mines the frequent itemsets without emitting every pair of
     every basket; only pairs bought together in ``min_orders`` orders or
-    more are reported, in both directions.
+    more are reported, in both directions. A basket is one order's distinct
+    skus, so each collected list is bounded by the size of a checkout.
     """
     lines = star_lines(spark, tables_dir)
     baskets = lines.groupBy("order_id").agg(F.array_distinct(F.collect_list("sku")).alias("items"))

@@ -372,6 +372,9 @@ def revenue_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One rollup computes every level; the grouping id, not null values,
     tells the levels apart, so a null brand is not mistaken for a subtotal.
+    The exact distinct counts make Spark expand each line once per level
+    and distinct key before the shuffle; partial aggregation then reduces
+    every expanded copy to one row per group and key within each task.
     """
     s = star_lines(spark, tables_dir, brands=True)
     dims = ["store_type", "store_region", "category_group", "brand"]

@@ -155,3 +155,10 @@ def test_greedy_leaders_chain_example(spark):
     nodes = df.select(F.col("n").alias("node"), F.col("n").alias("ord"))
     got = {r.node: r.leader for r in greedy_leaders(nodes, pairs).collect()}
     assert got == {"abcdefghij": "abcdefghij", "abcdefghix": "abcdefghij", "abcdefghyx": "abcdefghyx"}
+
+
+def test_checkpoint_root_is_stable(spark):
+    from hemline.session import checkpoint_root, work_path
+
+    assert checkpoint_root(spark) == checkpoint_root(spark)
+    assert work_path(spark, "a") == work_path(spark, "a")
