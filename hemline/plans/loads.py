@@ -23,8 +23,10 @@ from hemline.sources.tables import (
     count_rows,
     current_path,
     new_version,
+    read_partition_versions,
     read_table,
     table_path,
+    write_partition_versions,
     write_table,
     write_version,
 )
@@ -70,31 +72,35 @@ def order_lines_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact(spark, path).select(*[c for c in FACT_COLUMNS if c != "loaded_at"])
 
 
-def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> str:
-    """Upsert a batch of raw order-line records into the versioned fact.
+def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> None:
+    """Upsert a batch of raw order-line records into the sales fact at ``base``.
 
     Per transaction_id the record with the latest loaded_at wins, whether it
     is already in the table or in the batch; identical copies count once,
-    so merging the same batch twice changes nothing. Only the sale months
-    the batch touches are rewritten; the others are carried over as they
-    are, found by partition pruning rather than by scanning the whole fact.
+    so merging the same batch twice changes nothing. The fact is versioned
+    per sale month: only the months the batch touches are read (partition
+    pruning) and written again as new versions, so the cost of a merge
+    follows the batch, not the size of the table.
     """
     incoming = price_records(batch).persist()
-    current = current_path(spark, base)
-    if current is None:
-        return write_version(incoming, base, partition_by=["sale_month"])
-    table = spark.read.parquet(current)
+    table = read_partition_versions(spark, base, "sale_month")
+    if table is None:
+        write_partition_versions(incoming, base, "sale_month")
+        incoming.unpersist()
+        return
     ids = incoming.select("transaction_id")
-    months_in = incoming.select("sale_month")
     months_old = table.join(ids, "transaction_id", "left_semi").select("sale_month")
-    touched = months_in.union(months_old).distinct()
-    hot = table.join(F.broadcast(touched), "sale_month", "left_semi")
-    cold = table.join(F.broadcast(touched), "sale_month", "left_anti")
-    merged = latest_per_key(hot.unionByName(incoming), "transaction_id", "loaded_at")
-    merged = merged.select(*FACT_COLUMNS, "sale_month")
-    path = write_version(cold.unionByName(merged), base, partition_by=["sale_month"])
+    # The touched months are a short list (one value per calendar month).
+    touched = [r[0] for r in incoming.select("sale_month").union(months_old).distinct().collect()]
+    hot = table.where(F.col("sale_month").isin(touched))
+    merged = latest_per_key(hot.unionByName(incoming.select(*hot.columns)), "transaction_id", "loaded_at")
+    write_partition_versions(merged.select(*hot.columns), base, "sale_month")
     incoming.unpersist()
-    return path
+
+
+def read_merged_fact(spark: SparkSession, base: str) -> DataFrame | None:
+    """The current sales fact maintained by :func:`merge_order_lines`."""
+    return read_partition_versions(spark, base, "sale_month")
 
 
 def order_lines_merge(spark: SparkSession, tables_dir: str,
@@ -104,10 +110,10 @@ def order_lines_merge(spark: SparkSession, tables_dir: str,
     base = warehouse_path(spark, tables_dir, "fact_sales_merged")
     early = records.where(F.col("loaded_at") < F.lit(split_at))
     late = records.where(F.col("loaded_at") >= F.lit(split_at))
-    write_version(price_records(early), base, partition_by=["sale_month"])
+    merge_order_lines(spark, base, early)
     merge_order_lines(spark, base, late)
     merge_order_lines(spark, base, late)
-    return spark.read.parquet(current_path(spark, base)).select(
+    return read_merged_fact(spark, base).select(
         "transaction_id", "order_id", "sold_at", "store_id", "customer_id", "sku",
         "quantity", "total_amount", "profit", "loaded_at")
 

@@ -100,3 +100,46 @@ def current_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> st
         if path_exists(spark, f"{path}/{marker}"):
             return path
     return None
+
+
+def _dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+
+
+def write_partition_versions(df: DataFrame, base: str, partition: str) -> str:
+    """Add a new version of every ``partition`` value present in ``df``.
+
+    Rows land in ``base/<partition>=<value>/v=<id>/``; values absent from
+    ``df`` keep their current version untouched, so an upsert rewrites only
+    what it changed. The version is committed by a marker written last;
+    nothing existing is overwritten or deleted.
+    """
+    spark = df.sparkSession
+    version = new_version(base).rsplit("/", 1)[1][len("v="):]
+    (df.withColumn("v", F.lit(version)).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy(partition, "v").parquet(base))
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
+        "errorifexists").parquet(f"{base.rstrip('/')}/_commits/v={version}")
+    return version
+
+
+def read_partition_versions(spark: SparkSession, base: str, partition: str) -> DataFrame | None:
+    """The newest committed version of every partition under ``base``."""
+    base = base.rstrip("/")
+    committed = {n for n in _dirs(spark, f"{base}/_commits") if VERSION_NAME.fullmatch(n)}
+    paths = []
+    for part in _dirs(spark, base):
+        if not part.startswith(f"{partition}="):
+            continue
+        versions = sorted((v for v in _dirs(spark, f"{base}/{part}") if v in committed), reverse=True)
+        if versions:
+            paths.append(f"{base}/{part}/{versions[0]}")
+    if not paths:
+        return None
+    return spark.read.option("basePath", base).parquet(*paths).drop("v")

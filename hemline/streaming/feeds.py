@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.money import extend, unit_price
 from hemline.operators.versions import latest_per_key
-from hemline.plans.loads import merge_order_lines
+from hemline.plans.loads import merge_order_lines, read_merged_fact
 from hemline.schemas import ORDER_LINES, STOCK_SNAPSHOTS, TOTAL
 from hemline.sources.tables import current_path, write_version
 
@@ -50,7 +50,7 @@ def _read(spark: SparkSession, src: str, schema, files_per_batch: int | None) ->
 
 # Stream state (progress and tables) lives under a folder named for its
 # layout, so state written by an incompatible layout is never resumed.
-STATE_LAYOUT = "state-v2"
+STATE_LAYOUT = "state-v3"
 
 
 def _table(spark: SparkSession, base: str) -> DataFrame | None:
@@ -77,7 +77,10 @@ def ingest_order_lines(spark: SparkSession, src: str, base: str, checkpoint: str
         merge_order_lines(batch.sparkSession, base, batch)
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    return _result(spark, base).select(
+    fact = read_merged_fact(spark, base)
+    if fact is None:
+        raise RuntimeError(f"no table under {base}; its checkpoint records progress without it")
+    return fact.select(
         "transaction_id", "order_id", "sold_at", "store_id", "customer_id", "sku",
         "quantity", "total_amount", "profit", "loaded_at")
 

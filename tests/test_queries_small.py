@@ -121,3 +121,21 @@ def test_canonical_brand_has_most_capitals(spark):
     got = {r.leader: (r.brand_canonical, r.aliases) for r in brands.brand_master(spark, folder).collect()}
     # Equal capitals: the greater string wins, and "Topshp" > "Topshop".
     assert got == {"adidas": ("ADIDAS", 3), "topshop": ("Topshp", 2)}
+
+
+def test_merge_rewrites_only_touched_months(spark):
+    import tempfile
+
+    from hemline.schemas import ORDER_LINES
+    from hemline.sources.tables import _dirs
+
+    jan = [line(1, "O1", D(2025, 1, 5, 10)), line(2, "O2", D(2025, 1, 6, 10))]
+    feb = [line(3, "O3", D(2025, 2, 5, 10))]
+    fix = [line(3, "O3", D(2025, 2, 5, 10), qty=4, loaded_at=D(2025, 2, 9, 10))]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/fact"
+    loads.merge_order_lines(spark, base, spark.createDataFrame(jan + feb, ORDER_LINES))
+    loads.merge_order_lines(spark, base, spark.createDataFrame(fix, ORDER_LINES))
+    assert len(_dirs(spark, f"{base}/sale_month=2025-01")) == 1
+    assert len(_dirs(spark, f"{base}/sale_month=2025-02")) == 2
+    fact = {r.transaction_id: r.quantity for r in loads.read_merged_fact(spark, base).collect()}
+    assert fact == {1: 1, 2: 1, 3: 4}
