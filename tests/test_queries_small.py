@@ -139,3 +139,23 @@ def test_merge_rewrites_only_touched_months(spark):
     assert len(_dirs(spark, f"{base}/sale_month=2025-02")) == 2
     fact = {r.transaction_id: r.quantity for r in loads.read_merged_fact(spark, base).collect()}
     assert fact == {1: 1, 2: 1, 3: 4}
+
+
+def test_null_region_group_mixes_guests_unknowns_and_null_regions(spark):
+    shoppers = [(1, "F", 30, "London", D(2020, 1, 1), 50, D(2020, 1, 1)),
+                (1, "F", 30, "Wales", D(2020, 1, 1), 50, D(2021, 1, 1)),
+                (2, "M", 40, None, D(2020, 1, 1), 10, D(2020, 1, 1))]
+    folder = write(spark, catalog_scrape=[catalog_row(1, "A")], shoppers=shoppers, order_lines=[
+        line(1, "O1", D(2025, 1, 1, 10), customer=1, price="10.00"),
+        line(2, "O2", D(2025, 1, 1, 10), customer=2, price="20.00"),
+        line(3, "O3", D(2025, 1, 1, 10), customer=None, price="30.00"),
+        line(4, "O4", D(2025, 1, 1, 10), customer=99, price="40.00")])
+    got = {r.customer_region: r.revenue for r in sales.revenue_by_customer_region(spark, folder).collect()}
+    assert got == {"Wales": Decimal("10.00"), None: Decimal("90.00")}
+
+
+def test_fit_without_price_variance_has_no_line(spark):
+    folder = write(spark, catalog_scrape=[catalog_row(1, "A")], order_lines=[
+        line(1, "O1", D(2025, 1, 1, 10), qty=1), line(2, "O2", D(2025, 1, 2, 10), qty=3)])
+    r = sales.price_quantity_fit(spark, folder).first()
+    assert (r.n, r.slope, r.intercept) == (2, None, None)
