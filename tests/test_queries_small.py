@@ -159,3 +159,16 @@ def test_fit_without_price_variance_has_no_line(spark):
         line(1, "O1", D(2025, 1, 1, 10), qty=1), line(2, "O2", D(2025, 1, 2, 10), qty=3)])
     r = sales.price_quantity_fit(spark, folder).first()
     assert (r.n, r.slope, r.intercept) == (2, None, None)
+
+
+def test_brand_master_checklist(spark):
+    cat = [catalog_row(i, f"S{i}", name=n) for i, n in
+           enumerate(["Topshop tee", "Topshp tee", "ADIDAS top", "adidas top", "  "], 1)]
+    folder = write(spark, catalog_scrape=cat,
+                   brand_families=[("Topshp", "Topshop"), ("Nike Kids", "Nike")])
+    got = {r.check: (r.observed, r.passed) for r in brands.brand_master_checks(spark, folder).collect()}
+    # Every product links: the blank name becomes 'Unknown', which
+    # normalises to a key of its own.
+    assert got["canonical_collisions"] == (0.0, True)
+    assert got["families_merged"] == (1.0, True)
+    assert got["link_coverage"] == (100.0, True)
