@@ -452,3 +452,38 @@ SELECT g.category_group, m.year_month, c.margin
 FROM groups g CROSS JOIN months m
 LEFT JOIN cells c ON c.category_group = g.category_group AND c.year_month = m.year_month
 """
+
+# Image lists here are printed lists of quoted addresses, so counting the
+# quoted strings counts the elements.
+CORRELATION_MATRIX_SQL = f"""{WITH_STAR},
+x AS (SELECT unit_price::DOUBLE AS unit_price, quantity::DOUBLE AS quantity,
+             discount::DOUBLE AS discount,
+             coalesce(len(regexp_extract_all(images, '''[^'']*''')), 0)::DOUBLE AS num_images
+      FROM star),
+cols AS (SELECT unnest(['unit_price', 'quantity', 'discount', 'num_images']) AS c),
+pairs AS (SELECT a.c AS col_a, b.c AS col_b FROM cols a CROSS JOIN cols b),
+stats AS (
+  SELECT 'unit_price' AS c, stddev_samp(unit_price) AS sd FROM x UNION ALL
+  SELECT 'quantity', stddev_samp(quantity) FROM x UNION ALL
+  SELECT 'discount', stddev_samp(discount) FROM x UNION ALL
+  SELECT 'num_images', stddev_samp(num_images) FROM x)
+SELECT p.col_a, p.col_b,
+  CASE WHEN sa.sd > 0 AND sb.sd > 0 THEN
+    CASE WHEN p.col_a = p.col_b THEN 1.0 ELSE
+      greatest(-1.0, least(1.0, (
+        CASE p.col_a || '|' || p.col_b
+          WHEN 'unit_price|quantity' THEN (SELECT covar_samp(unit_price, quantity) FROM x)
+          WHEN 'quantity|unit_price' THEN (SELECT covar_samp(unit_price, quantity) FROM x)
+          WHEN 'unit_price|discount' THEN (SELECT covar_samp(unit_price, discount) FROM x)
+          WHEN 'discount|unit_price' THEN (SELECT covar_samp(unit_price, discount) FROM x)
+          WHEN 'unit_price|num_images' THEN (SELECT covar_samp(unit_price, num_images) FROM x)
+          WHEN 'num_images|unit_price' THEN (SELECT covar_samp(unit_price, num_images) FROM x)
+          WHEN 'quantity|discount' THEN (SELECT covar_samp(quantity, discount) FROM x)
+          WHEN 'discount|quantity' THEN (SELECT covar_samp(quantity, discount) FROM x)
+          WHEN 'quantity|num_images' THEN (SELECT covar_samp(quantity, num_images) FROM x)
+          WHEN 'num_images|quantity' THEN (SELECT covar_samp(quantity, num_images) FROM x)
+          WHEN 'discount|num_images' THEN (SELECT covar_samp(discount, num_images) FROM x)
+          ELSE (SELECT covar_samp(discount, num_images) FROM x) END) / (sa.sd * sb.sd)))
+    END END AS r
+FROM pairs p JOIN stats sa ON sa.c = p.col_a JOIN stats sb ON sb.c = p.col_b
+"""

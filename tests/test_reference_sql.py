@@ -44,6 +44,7 @@ CASES = [
     (sales.revenue_by_join_month, sales_sql.REVENUE_BY_JOIN_MONTH_SQL),
     (sales.slice_facts, sales_sql.SLICE_FACTS_SQL),
     (sales.price_quantity_fit, sales_sql.PRICE_QUANTITY_FIT_SQL),
+    (sales.correlation_matrix, sales_sql.CORRELATION_MATRIX_SQL),
     (sales.demand_forecast, sales_sql.DEMAND_FORECAST_SQL),
     (loads.order_lines_load, sales_sql.ORDER_LINES_LOAD_SQL),
     (loads.order_lines_merge, sales_sql.MERGED_LINES_SQL),
