@@ -77,3 +77,20 @@ def window_hashes(words: Column, length: int) -> Column:
         return let(pairs, lambda r: longer(r, n + step))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda run: longer(run, 1))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, by a hash of their id, whose labels are never learnt from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def training_sample(labels: DataFrame, label_col: str, per_class: int) -> DataFrame:
+    """At most ``per_class`` labelled ids of either class, none of them held out.
+
+    The ids with the smallest hashes are taken, so the choice doesn't depend on
+    how the table is stored. Rows without a label are left out.
+    """
+    usable = labels.where(~held_out(F.col("doc_id"))).select(
+        "doc_id", F.col(label_col).cast("int").alias("label"))
+    return landed(usable.where("label = 1").orderBy(F.xxhash64("doc_id")).limit(per_class).union(
+        usable.where("label = 0").orderBy(F.xxhash64("doc_id")).limit(per_class)), "training_ids")
