@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+from array import array
 
 import numpy as np
 
+SIGNS = string.punctuation
 ID_BYTES = 4  # ids are handled as little-endian unsigned 32-bit integers
 
 
@@ -24,7 +27,7 @@ class TextEncoder:
     whole. The result is always that of encoding the whole text.
     """
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -39,29 +42,51 @@ class TextEncoder:
         self.max_words = max_words
         self.words: dict[str, bytes | None] = {}
         self.first_words: dict[str, bytes | None] = {}
+        self.signs: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one go; None marks those that need their context."""
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; None marks those that need their context.
+
+        Letters and the signs after them are always separate tokens, so a word
+        with a comma costs no more than the comma once the word is known.
+        """
         if len(self.words) + len(words) > self.max_words:
             self.words.clear()
-        plain = []
+        bare, with_signs = set(), []
         for w in words:
+            letters = w.rstrip(SIGNS)
             if not w or w[0].isspace() or w[-1].isspace():
                 self.words[w] = None
+            elif letters != w and letters.isalpha():
+                with_signs.append((w, letters, w[len(letters):]))
+                if letters not in self.words:
+                    bare.add(letters)
             else:
-                plain.append(w)
-        if not plain:
-            return
-        ids = np.array(self.tokenizer.encode(" " + " ".join(plain), add_special_tokens=False).ids, "<u4")
+                bare.add(w)
+        # A run of plain letters is one unit of the tokenizer's model and can go to it directly.
+        tokenize = self.tokenizer.model.tokenize
+        for w in [w for w in bare if w.isascii() and w.isalpha()]:
+            self.words[w] = array("I", [t.id for t in tokenize(f"Ġ{w}")]).tobytes()
+            bare.remove(w)
+        if bare:
+            self._encode_words(list(bare))
+        for w, letters, signs in with_signs:
+            if signs not in self.signs:
+                self.signs[signs] = self.whole(signs)
+            self.words[w] = self.words[letters] + self.signs[signs]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words in one go; each one's ids begin where a token has a leading space."""
+        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
         starts = np.flatnonzero(self.opens_word[ids])
-        if len(starts) != len(plain):
-            self.words.update((w, self.whole(" " + w)) for w in plain)
+        if len(starts) != len(words):
+            self.words.update((w, self.whole(" " + w)) for w in words)
             return
         data, cuts = ids.tobytes(), (np.append(starts, len(ids)) * ID_BYTES).tolist()
-        self.words.update((w, data[a:b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+        self.words.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
     def _first(self, word: str) -> bytes | None:
         if word not in self.first_words:
@@ -80,9 +105,9 @@ class TextEncoder:
             some = texts[at:at + group]
             split = [t.split(" ") for t in some]
             used = set().union(*(s[1:] for s in split))
-            new = [w for w in used if w not in self.words]
+            new = used.difference(self.words)
             if len(self.words) + len(new) > self.max_words:
-                new = list(used)  # the store is emptied first
+                new = used  # the store is emptied first
             self._learn(new)
             for text, words in zip(some, split):
                 parts = [self._first(words[0]), *map(self.words.__getitem__, words[1:])]
