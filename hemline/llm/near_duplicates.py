@@ -36,8 +36,8 @@ from pyspark.sql.window import Window
 from hemline.llm.common import landed, read_documents
 
 BAND_GROWTH = 1.5
-SHARED_CHANCE = 0.3    # assumed chance that a shingle is shared by unlinked texts that meet
-MEETING_TEXTS = 1000   # assumed number of such texts in a band
+SHARED_CHANCE = 0.22       # assumed chance that overlapping but unlinked texts share a shingle
+OVERLAPPING = 100_000      # assumed number of such texts times their size: short texts are many
 
 SKETCH_WORDS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
@@ -97,7 +97,7 @@ class SegmentIndex:
         differ = self.max_difference(top)
 
         def cost(signatures: float, size: float) -> float:
-            return signatures * (1 + MEETING_TEXTS * SHARED_CHANCE ** size)
+            return signatures * (1 + OVERLAPPING / top * SHARED_CHANCE ** size)
 
         whole, loose = differ + 1, differ // 2 + 1
         if cost(top + loose, top / loose - 1) < cost(whole, top / whole):
