@@ -42,10 +42,10 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
-            for at in range(0, len(ids), 256):
+            for at in range(0, len(batch), 256):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
                 rows = []
-                for doc, data in zip(ids[at:at + 256], encoder.encode(texts[at:at + 256])):
+                for doc, data in zip(ids, encoder.encode(texts)):
                     data += end
                     for start in range(0, len(data), step):
                         piece = data[start:start + step]

@@ -63,9 +63,9 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
         frames = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         before, block = 0, Block()
         for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
-            for at in range(0, len(ids), 256):
-                for doc, data in zip(ids[at:at + 256], encoder.encode(texts[at:at + 256])):
+            for at in range(0, len(batch), 256):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
+                for doc, data in zip(ids, encoder.encode(texts)):
                     block.add(doc, frames.compress(narrow(data + end, id_bytes)), len(data) // ID_BYTES + 1)
                     if block.size >= BLOCK_BYTES:
                         yield block.row(task, before, mark, id_bytes)

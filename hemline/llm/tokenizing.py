@@ -27,7 +27,7 @@ class TextEncoder:
     whole. The result is always that of encoding the whole text.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer, pre_tokenizers
 
