@@ -47,7 +47,7 @@ def slot_totals(records: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 def edited_map(totals: DataFrame, shards: int, current: DataFrame | None = None,
                slack: float = 0.01) -> DataFrame:
-    """Assign virtual slots to shards, moving as few slots as balance needs.
+    """Assign virtual slots to shards, moving few bytes.
 
     A slot stays where the ``current`` map has it unless that shard is gone or
     already holds its fair share plus ``slack``. The others go, largest first,
@@ -62,7 +62,7 @@ def edited_map(totals: DataFrame, shards: int, current: DataFrame | None = None,
     fair = F.sum("bytes").over(Window.partitionBy()) / F.lit(shards)
     filled = F.sum("bytes").over(
         Window.partitionBy("old_shard").orderBy(F.desc("bytes"), "virtual_slot"))
-    stays = (F.col("old_shard") < shards) & (filled <= fair * (1 + slack))
+    stays = (F.col("old_shard") < shards) & ((filled <= fair * (1 + slack)) | (F.col("bytes") == 0))
     placed = placed.withColumn("stays", F.coalesce(stays, F.lit(False)))
 
     slot = F.struct((-F.col("bytes")).alias("less"), "virtual_slot", "old_shard")
