@@ -52,10 +52,23 @@ def _first_value(items, key):
             value = item[key]
             if value is None:
                 return None
-            return value if isinstance(value, str) else str(value)
+            return storable(value if isinstance(value, str) else str(value))
     return None
 
 
+def storable(text: str) -> str:
+    """Text that can be written as UTF-8.
+
+    Escapes may spell a character as two surrogates, which are joined here; a
+    surrogate without its partner becomes the replacement character.
+    """
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return text
+
+
 @pandas_udf(DESCRIPTION_FIELDS)
 def _parse_description(texts: pd.Series) -> pd.DataFrame:
     parsed, brands, materials = [], [], []
@@ -78,7 +91,7 @@ def _parse_images(texts: pd.Series) -> pd.DataFrame:
         values = _literal_list(text)
         parsed.append(values is not None)
         items.append(None if values is None else
-                     [v if isinstance(v, str) or v is None else str(v) for v in values])
+                     [None if v is None else storable(str(v)) for v in values])
     return pd.DataFrame({"parsed": parsed, "items": items})
 
 

@@ -18,6 +18,7 @@ from hemline.functions.money import line_economics
 from hemline.operators.versions import latest_per_key
 from hemline.plans.catalog import warehouse_path
 from hemline.schemas import ORDER_LINES, SHOPPERS, STOCK_SNAPSHOTS
+from hemline.session import fresh_work_path
 from hemline.sources.tables import (
     commit_version,
     count_rows,
@@ -94,7 +95,7 @@ def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> None:
     touched = [r[0] for r in incoming.select("sale_month").union(months_old).distinct().collect()]
     hot = table.where(F.col("sale_month").isin(touched))
     merged = latest_per_key(hot.unionByName(incoming.select(*hot.columns)), "transaction_id", "loaded_at")
-    write_partition_versions(merged.select(*hot.columns), base, "sale_month")
+    write_partition_versions(merged.select(*hot.columns), base, "sale_month", rewritten=touched)
     incoming.unpersist()
 
 
@@ -107,7 +108,7 @@ def order_lines_merge(spark: SparkSession, tables_dir: str,
                       split_at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
     """Build the fact from early records, then merge the later batch twice."""
     records = read_table(spark, tables_dir, "order_lines")
-    base = warehouse_path(spark, tables_dir, "fact_sales_merged")
+    base = fresh_work_path(spark, "fact_sales_merged")  # each run builds the fact anew
     early = records.where(F.col("loaded_at") < F.lit(split_at))
     late = records.where(F.col("loaded_at") >= F.lit(split_at))
     merge_order_lines(spark, base, early)

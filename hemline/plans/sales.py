@@ -16,6 +16,7 @@ from hemline.functions.money import ratio
 from hemline.operators.numbering import running_totals
 from hemline.plans.common import star_lines, stores, valid_lines
 from hemline.schemas import TOTAL
+from hemline.sources.tables import read_table
 
 MONEY_SUM = TOTAL
 
@@ -107,6 +108,21 @@ def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis(star_lines(spark, tables_dir))
 
 
+def sales_kpis_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline measures of every store and of every store type, in one pass.
+
+    A type's row has no store; its orders are counted anew.
+    """
+    none = F.lit(None)
+    levels = F.array(
+        F.struct(F.lit("store").alias("level"), F.col("store_id").cast("long").alias("store_id"), "store_name"),
+        F.struct(F.lit("type").alias("level"), none.cast("long").alias("store_id"),
+                 none.cast("string").alias("store_name")))
+    lines = star_lines(spark, tables_dir).withColumn("at", F.explode(levels)).select(
+        "store_type", "order_id", "quantity", "unit_price", "total_amount", "profit", "at.*")
+    return kpis(lines, ["level", "store_type", "store_id", "store_name"])
+
+
 def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star_lines(spark, tables_dir)
     return s.groupBy("sale_date").agg(
@@ -250,8 +266,11 @@ def _year_bounds(lines: DataFrame) -> DataFrame:
 
 
 def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days from 1 January of the first sale year to 31 December of the last."""
-    b = _year_bounds(valid_lines(spark, tables_dir))
+    """Days from 1 January of the first sale year to 31 December of the last.
+
+    Every record counts, superseded ones included.
+    """
+    b = _year_bounds(read_table(spark, tables_dir, "order_lines"))
     return calendar_between(
         spark, F.make_date(F.year("first"), F.lit(1), F.lit(1)),
         F.make_date(F.year("last"), F.lit(12), F.lit(31)), b)
@@ -416,15 +435,8 @@ def price_quantity_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star_lines(spark, tables_dir)
     x = F.col("unit_price").cast("double")
     y = F.col("quantity").cast("double")
-    sums = s.agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                 F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
-    mx = F.col("sx") / F.col("n")
-    my = F.col("sy") / F.col("n")
-    sxx = F.col("sxx") - F.col("n") * mx * mx
-    sxy = F.col("sxy") - F.col("n") * mx * my
-    slope = F.when(sxx > 1e-9 * F.greatest(F.abs(F.col("sxx")), F.lit(1.0)),
-                   F.try_divide(sxy, sxx))
-    return sums.select("n", slope.alias("slope"), (my - slope * mx).alias("intercept"))
+    return s.agg(F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"),
+                 F.regr_intercept(y, x).alias("intercept"))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

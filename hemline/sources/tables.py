@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,21 +112,27 @@ def _dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
 
 
-def write_partition_versions(df: DataFrame, base: str, partition: str) -> str:
+def write_partition_versions(df: DataFrame, base: str, partition: str,
+                             rewritten: Iterable[str] = ()) -> str:
     """Add a new version of every ``partition`` value present in ``df``.
 
     Rows land in ``base/<partition>=<value>/v=<id>/``; values absent from
     ``df`` keep their current version untouched, so an upsert rewrites only
-    what it changed. The version is committed by a marker written last;
-    nothing existing is overwritten or deleted.
+    what it changed. Values in ``rewritten`` that ``df`` has no rows for become
+    empty. The version is committed by a marker written last; nothing existing
+    is overwritten or deleted.
     """
     spark = df.sparkSession
     version = new_version(base).rsplit("/", 1)[1][len("v="):]
     (df.withColumn("v", F.lit(version)).write.mode("append")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .partitionBy(partition, "v").parquet(base))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-        "errorifexists").parquet(f"{base.rstrip('/')}/_commits/v={version}")
+    base = base.rstrip("/")
+    marker = spark.createDataFrame([(version,)], "version string").coalesce(1)
+    for value in rewritten:
+        if f"v={version}" not in _dirs(spark, f"{base}/{partition}={value}"):
+            marker.write.parquet(f"{base}/_emptied/{partition}={value}/v={version}")
+    marker.write.mode("errorifexists").parquet(f"{base}/_commits/v={version}")
     return version
 
 
@@ -138,7 +145,8 @@ def read_partition_versions(spark: SparkSession, base: str, partition: str) -> D
         if not part.startswith(f"{partition}="):
             continue
         versions = sorted((v for v in _dirs(spark, f"{base}/{part}") if v in committed), reverse=True)
-        if versions:
+        emptied = [v for v in _dirs(spark, f"{base}/_emptied/{part}") if v in committed]
+        if versions and versions[0] > max(emptied, default=""):
             paths.append(f"{base}/{part}/{versions[0]}")
     if not paths:
         return None

@@ -11,13 +11,14 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.money import extend, unit_price
 from hemline.operators.versions import latest_per_key
 from hemline.plans.loads import merge_order_lines, read_merged_fact
 from hemline.schemas import ORDER_LINES, STOCK_SNAPSHOTS, TOTAL
+from hemline.session import is_folder
 from hemline.sources.tables import current_path, write_version
 
 
@@ -29,16 +30,17 @@ def _run(stream: DataFrame, checkpoint: str, apply) -> None:
 
 
 def _read(spark: SparkSession, src: str, schema, files_per_batch: int | None) -> DataFrame:
-    """Stream a feed folder; ``folder/name.parquet`` streams that file only.
+    """Stream a feed folder, or a single file ``folder/name.parquet``.
 
     A file stream watches a folder, so a single file is read as its folder
-    with a file-name filter.
+    with a file-name filter. A table stored as a folder of part files is
+    streamed like any other folder, whatever its name.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, name = src.rstrip("/"), None
-    if folder.endswith(".parquet") and "/" in folder:
+    if "/" in folder and folder.endswith(".parquet") and not is_folder(spark, folder):
         folder, name = folder.rsplit("/", 1)
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -48,6 +50,11 @@ def _read(spark: SparkSession, src: str, schema, files_per_batch: int | None) ->
     return reader.parquet(folder)
 
 
+def _clock_hour(col: str) -> Column:
+    """Start of the hour on the shop's clock, never passing through a time zone."""
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
+
+
 # Stream state (progress and tables) lives under a folder named for its
 # layout, so state written by an incompatible layout is never resumed.
 STATE_LAYOUT = "state-v3"
@@ -146,7 +153,7 @@ def store_hourly_orders(spark: SparkSession, src: str, base: str, checkpoint: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         k = (batch.where(~too_late())
-             .select("store_id", F.date_trunc("hour", "sold_at").cast("timestamp_ntz").alias("window_start"),
+             .select("store_id", _clock_hour("sold_at").alias("window_start"),
                      "order_id", "transaction_id").distinct())
         current = _table(s, base)
         rows = k if current is None else current.unionByName(k)
