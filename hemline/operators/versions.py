@@ -1,13 +1,17 @@
 """Choosing one record per key: the latest version, or the first seen.
 
-Both are hash aggregates with a partial (map-side) step, so each key's
-records are reduced before the shuffle and no key's group is ever sorted
-or gathered whole.
+Both aggregate with a partial (map-side) step, so each key's records are
+reduced before the shuffle and no key's group is ever gathered whole. Every
+column is an aggregate of its own: Catalyst then drops the ones that a report
+doesn't use, down to the Parquet scan. All of them compare the same version
+in the same order, so a row's values always come from one record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,21 +21,16 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     Records equal in key and version must be identical copies, so which of
     them survives does not matter.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
-        .select(*keys, "_v.*")
-    )
+    return _one_per_key(df, key, version, F.max_by)
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
     """One row per key: the record with the smallest ``order`` value."""
+    return _one_per_key(df, key, order, F.min_by)
+
+
+def _one_per_key(df: DataFrame, key: str | list[str], order: str,
+                 pick: Callable[[Column, Column], Column]) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*others), F.col(order)).alias("_v"))
-        .select(*keys, "_v.*")
-    )
+    return df.groupBy(*keys).agg(*[pick(F.col(c), F.col(order)).alias(c) for c in others])

@@ -29,6 +29,14 @@ def query_functions():
     return found
 
 
+def test_reports_read_only_the_columns_they_use(spark, sf0001, capsys):
+    sales.payment_mix(spark, sf0001).explain("formatted")
+    plan = capsys.readouterr().out
+    scan = next(s for s in plan.split("ReadSchema: struct<")[1:] if "transaction_id" in s.split(">")[0])
+    columns = {c.split(":")[0] for c in scan.split(">")[0].split(",")}
+    assert columns == {"transaction_id", "loaded_at", "order_id", "store_id", "sku", "payment_method"}
+
+
 def test_no_forbidden_operators(spark, sf0001):
     bad = []
     for fn in query_functions():
