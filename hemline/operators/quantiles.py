@@ -5,7 +5,8 @@ buffer, which for a global quantile means one task holds the column. Here
 an approximate sketch (``percentile_approx``) first brackets each wanted
 order statistic; one more pass counts the values below each bracket and
 brings back only the distinct values inside it (a bounded slice, about
-4/accuracy of the rows). The k-th value is then read off exactly, and the
+4/accuracy of the rows); if these are many, running counts in Spark find the
+wanted ones instead. The k-th value is then read off exactly, and the
 interpolation is done in exact decimal arithmetic, so an edge such as 29.8
 is 29.8 and not 29.799999999999997.
 """
@@ -18,8 +19,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemline.operators.numbering import running_totals
+
 ACCURACY = 100_000
-MAX_BRACKET_VALUES = 2_000_000
+# Up to so many distinct values are read off on the driver; beyond, Spark ranks them.
+DRIVER_VALUES = 100_000
+
+
+def _ranked_values(df: DataFrame, col: str, ranks: list[int]) -> dict[int, object]:
+    """Values at 0-based ranks, from running counts over the distinct values."""
+    counts = df.groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    wanted = F.array(*[F.lit(r).cast("long") for r in ranks])
+    hits = running_totals(counts, ["v"], "position", "c", "cum").select("v", F.explode(F.filter(
+        wanted, lambda r: (r < F.col("cum")) & (r >= F.col("cum") - F.col("c")))).alias("r"))
+    return {row["r"]: row["v"] for row in hits.collect()}
 
 
 def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict[int, object]:
@@ -49,9 +62,9 @@ def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int]) -> dict
             c = c & (x <= F.lit(hi))
         inside_cond = inside_cond | c
     inside = df.where(inside_cond).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    values = inside.limit(MAX_BRACKET_VALUES + 1).collect()
-    if len(values) > MAX_BRACKET_VALUES:
-        raise RuntimeError("quantile bracket too wide; raise ACCURACY")
+    values = inside.limit(DRIVER_VALUES + 1).collect()
+    if len(values) > DRIVER_VALUES:
+        return _ranked_values(df, col, ranks)
     values = sorted((t["v"], t["c"]) for t in values)
     found: dict[int, object] = {}
     for i, (r, lo, hi) in enumerate(brackets):

@@ -39,6 +39,6 @@ def approx_top_skus(spark: SparkSession, tables_dir: str, share: float = 0.01) -
     large part of all lines is reduced within each task before the shuffle.
     """
     lines = valid_lines(spark, tables_dir).select("sku", F.col("quantity").cast("long").alias("q"))
-    per = lines.groupBy("sku").agg(F.sum("q").alias("units"))
-    total = lines.agg(F.sum("q").alias("u")).first()["u"] or 0
+    per = lines.groupBy("sku").agg(F.sum("q").alias("units")).checkpoint(eager=True)
+    total = per.agg(F.sum("units").alias("u")).first()["u"] or 0
     return per.where(F.col("units") >= F.lit(share * total)).select("sku", "units")

@@ -41,13 +41,14 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
     Recency is counted from the customer's last sale date to the day after
     the overall last sale date, so the most recent buyers score 1.
     """
-    per = (lines.where(F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
+    # Guest lines (no customer) count for the overall last date alone.
+    per = (lines.groupBy("customer_id")
            .agg(F.max("sale_date").alias("_last"),
                 F.count_distinct("order_id").alias("Frequency"),
-                F.sum("total_amount").cast(TOTAL).alias("Monetary")))
-    ref = lines.agg(F.max("sale_date").alias("d")).first()["d"]
-    return per.select(
+                F.sum("total_amount").cast(TOTAL).alias("Monetary"))
+           .checkpoint(eager=True))
+    ref = per.agg(F.max("_last").alias("d")).first()["d"]
+    return per.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         F.datediff(F.date_add(F.lit(ref), 1), F.col("_last")).cast("int").alias("Recency"),
         "Frequency", "Monetary")

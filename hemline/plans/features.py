@@ -24,7 +24,6 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     VectorAssembler,
 )
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from hemline.functions.money import ratio
 from hemline.plans.catalog import priced, products, warehouse_path
 from hemline.plans.common import star_lines
 from hemline.schemas import TOTAL
-from hemline.sources.tables import current_path, write_version
+from hemline.sources.tables import write_version
 
 TERMS = 500
 COMPONENTS = 50
@@ -128,22 +127,13 @@ def product_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_version(cluster_products(spark, prods), dst))
 
 
-def product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product feature table, building it when it has not been built.
+def cluster_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and margin of the sales lines of each product cluster.
 
-    Reports read the table the clustering job maintains rather than
-    re-clustering the catalog for every chart.
+    The catalog is clustered anew, so products scraped since the last run count.
     """
-    current = current_path(spark, warehouse_path(spark, tables_dir, "fact_product_features"))
-    if current is not None:
-        return spark.read.parquet(current)
-    return product_clustering(spark, tables_dir)
-
-
-def cluster_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue and margin of the sales lines of each product cluster."""
     prods = products(spark, tables_dir, "sku").select("product_id", "sku")
-    clusters = product_features(spark, tables_dir).join(prods, "product_id")
+    clusters = product_clustering(spark, tables_dir).join(prods, "product_id")
     lines = star_lines(spark, tables_dir).join(clusters.select("sku", "cluster_id"), "sku")
     g = lines.groupBy("cluster_id").agg(F.sum("total_amount").cast(TOTAL).alias("revenue"),
                                         F.sum("profit").alias("_p"))
@@ -153,29 +143,24 @@ def cluster_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_affinity(spark: SparkSession, tables_dir: str, min_orders: int = 5) -> DataFrame:
     """Support, confidence and lift of sku pairs bought in one order.
 
-    FP-Growth mines the frequent itemsets without emitting every pair of
-    every basket; only pairs bought together in ``min_orders`` orders or
-    more are reported, in both directions. A basket is one order's distinct
-    skus, so each collected list is bounded by the size of a checkout.
+    Only pairs bought together in ``min_orders`` orders or more are reported,
+    in both directions. A sku in fewer orders can't be in such a pair, so it is
+    dropped before the skus of each order are paired.
     """
-    lines = star_lines(spark, tables_dir)
-    baskets = lines.groupBy("order_id").agg(F.array_distinct(F.collect_list("sku")).alias("items"))
-    baskets = baskets.checkpoint(eager=True)
-    n = baskets.count()
-    if n == 0:
-        return spark.createDataFrame(
-            [], "sku_a string, sku_b string, orders_ab bigint, support double, confidence double, lift double")
-    fp = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=0.0)
-    sets = fp.fit(baskets).freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("sku"),
-                                                       F.col("freq").alias("n_a"))
-    pairs = sets.where((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), F.col("freq").alias("orders_ab"))
-    both = (pairs.select(F.col("x").alias("sku_a"), F.col("y").alias("sku_b"), "orders_ab")
-            .unionByName(pairs.select(F.col("y").alias("sku_a"), F.col("x").alias("sku_b"), "orders_ab")))
-    out = (both.join(singles.withColumnRenamed("sku", "sku_a"), "sku_a")
-           .join(singles.withColumnRenamed("sku", "sku_b").withColumnRenamed("n_a", "n_b"), "sku_b"))
-    return out.select(
+    items = (star_lines(spark, tables_dir).where(F.col("order_id").isNotNull())
+             .select("order_id", "sku").distinct().checkpoint(eager=True))
+    n = items.agg(F.count_distinct("order_id")).first()[0]
+    singles = items.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    common = items.join(singles, "sku")
+    a = common.select("order_id", F.col("sku").alias("sku_a"), F.col("n").alias("n_a"))
+    b = common.select("order_id", F.col("sku").alias("sku_b"), F.col("n").alias("n_b"))
+    pairs = (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("orders_ab"))
+             .where(F.col("orders_ab") >= min_orders))
+    way = F.explode(F.array(F.struct("sku_a", "sku_b", "n_a", "n_b"),
+                            F.struct(F.col("sku_b").alias("sku_a"), F.col("sku_a").alias("sku_b"),
+                                     F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))))
+    return pairs.select("orders_ab", way.alias("way")).select("orders_ab", "way.*").select(
         "sku_a", "sku_b", "orders_ab",
         (F.col("orders_ab") / F.lit(float(n))).alias("support"),
         (F.col("orders_ab") / F.col("n_a")).alias("confidence"),

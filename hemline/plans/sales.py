@@ -186,21 +186,27 @@ def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"))
 
 
-def category_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category x year-month revenue as a full grid, empty cells 0.
+def _month_grid(cells: DataFrame, key: str, value: str) -> DataFrame:
+    """Every ``key`` with every month that has sales; cells without sales are null.
 
-    The grid is built by pivoting on the (few) months that have sales and
-    unpivoting back, so it never pairs every category with every month
-    through a join.
+    ``cells`` is already aggregated to one row per key and month, so the
+    window that lists all months sees one row per key.
     """
+    rows = cells.where(F.col("year_month").isNotNull()).groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("year_month", value))).alias("_cells"))
+    months = F.array_distinct(F.flatten(
+        F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
+    return (rows.withColumn("_months", months)
+            .select(key, "_cells", F.explode("_months").alias("year_month"))
+            .select(key, "year_month", F.try_element_at("_cells", F.col("year_month")).alias(value)))
+
+
+def category_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category x year-month revenue as a full grid, empty cells 0."""
     s = star_lines(spark, tables_dir).withColumn("year_month", _year_month())
-    months = [r[0] for r in s.select("year_month").distinct().orderBy("year_month").collect()]
-    if not months:
-        return spark.createDataFrame([], "category string, year_month string, revenue decimal(28,2)")
-    wide = (s.groupBy("category").pivot("year_month", months)
-            .agg(_sum_money("total_amount")).fillna(0))
-    long = wide.unpivot("category", months, "year_month", "revenue")
-    return long.select("category", "year_month", F.col("revenue").cast(MONEY_SUM).alias("revenue"))
+    cells = s.groupBy("category", "year_month").agg(_sum_money("total_amount").alias("revenue"))
+    return _month_grid(cells, "category", "revenue").select(
+        "category", "year_month", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"))
 
 
 def monthly_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,9 +282,9 @@ def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.make_date(F.year("last"), F.lit(12), F.lit(31)), b)
 
 
-def _calendar_days(lines: DataFrame) -> int | None:
-    """Number of days in the whole years spanned by the lines' sales."""
-    row = lines.agg(F.min(F.year("sold_at")).alias("y0"), F.max(F.year("sold_at")).alias("y1")).first()
+def _calendar_days(spans: DataFrame) -> int | None:
+    """Number of days in the whole years from the least ``first`` to the greatest ``last``."""
+    row = spans.agg(F.min(F.year("first")).alias("y0"), F.max(F.year("last")).alias("y1")).first()
     if row["y0"] is None:
         return None
     return (dt.date(row["y1"], 12, 31) - dt.date(row["y0"], 1, 1)).days + 1
@@ -355,10 +361,11 @@ def top_brands_by_revenue(spark: SparkSession, tables_dir: str, k: int = 12) ->
 
 def brand_category_treemap(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     s = star_lines(spark, tables_dir, brands=True)
-    top = (brand_revenue(s).orderBy(F.col("revenue").desc(), F.col("brand").asc())
+    cells = (s.where(F.col("brand").isNotNull()).groupBy("brand", "short_brand", "category_group")
+             .agg(_sum_money("total_amount").alias("total_amount")).checkpoint(eager=True))
+    top = (brand_revenue(cells).orderBy(F.col("revenue").desc(), F.col("brand").asc())
            .limit(k).select("brand"))
-    kept = s.join(F.broadcast(top), "brand", "left_semi")
-    return kept.groupBy("category_group", "short_brand").agg(
+    return cells.join(top, "brand", "left_semi").groupBy("category_group", "short_brand").agg(
         _sum_money("total_amount").alias("revenue"))
 
 
@@ -376,7 +383,7 @@ def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     large customer base is never pulled through one task.
     """
     c = customer_spend(star_lines(spark, tables_dir)).select(
-        "customer_id", "spend", (-F.col("spend")).alias("_neg"))
+        "customer_id", "spend", (-F.col("spend")).alias("_neg")).checkpoint(eager=True)
     ranked = running_totals(c, ["_neg", "customer_id"], "position", "spend", "cum_spend")
     totals = c.agg(F.sum("spend").alias("total"), F.count(F.lit(1)).alias("n")).first()
     out = ranked.withColumn("_total", F.lit(totals["total"])).withColumn("_n", F.lit(totals["n"]))
@@ -415,10 +422,10 @@ def revenue_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units per calendar day per sku, over the whole years of sales."""
-    s = star_lines(spark, tables_dir)
-    days = _calendar_days(s)
-    g = s.groupBy("sku").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
-    return g.withColumn("velocity", ratio(F.col("units"), F.lit(days)))
+    g = star_lines(spark, tables_dir).groupBy("sku").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.min("sold_at").alias("first"), F.max("sold_at").alias("last")).checkpoint(eager=True)
+    return g.select("sku", "units", ratio(F.col("units"), F.lit(_calendar_days(g))).alias("velocity"))
 
 
 def revenue_by_join_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,11 +480,12 @@ def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 30) ->
     only days with sales contribute to sum(y) and sum(t y).
     """
     s = star_lines(spark, tables_dir)
-    bounds = s.agg(F.min("sale_date").alias("d0"), F.max("sale_date").alias("d1")).first()
+    days = (s.groupBy("category", "sale_date").agg(F.sum("total_amount").alias("y"))
+            .checkpoint(eager=True))
+    bounds = days.agg(F.min("sale_date").alias("d0"), F.max("sale_date").alias("d1")).first()
     if bounds["d0"] is None:
         return spark.createDataFrame([], "category string, forecast_date date, forecast double")
-    daily = (s.groupBy("category", "sale_date").agg(F.sum("total_amount").alias("y"))
-             .withColumn("d0", F.lit(bounds["d0"])).withColumn("d1", F.lit(bounds["d1"])))
+    daily = days.withColumn("d0", F.lit(bounds["d0"])).withColumn("d1", F.lit(bounds["d1"]))
     t = F.datediff("sale_date", "d0").cast("double")
     y = F.col("y").cast("double")
     per = daily.groupBy("category", "d0", "d1").agg(F.sum(y).alias("sy"), F.sum(t * y).alias("sty"))
@@ -559,13 +567,9 @@ def category_group_month_margin(spark: SparkSession, tables_dir: str) -> DataFra
     """Margin per category family and year-month as a full grid.
 
     Unlike the revenue grid, a cell without sales has no margin: it stays
-    null rather than 0. Built by pivoting on the months that have sales.
+    null rather than 0.
     """
     s = star_lines(spark, tables_dir).withColumn("year_month", _year_month())
-    months = [r[0] for r in s.select("year_month").distinct().orderBy("year_month").collect()]
-    if not months:
-        return spark.createDataFrame([], "category_group string, year_month string, margin double")
-    cell = ratio(F.sum("profit"), F.sum("total_amount"))
-    wide = s.groupBy("category_group").pivot("year_month", months).agg(cell)
-    long = wide.unpivot("category_group", months, "year_month", "margin")
-    return long.select("category_group", "year_month", F.col("margin").cast("double"))
+    margin = ratio(F.sum("profit"), F.sum("total_amount")).cast("double")
+    cells = s.groupBy("category_group", "year_month").agg(margin.alias("margin"))
+    return _month_grid(cells, "category_group", "margin")

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from hemline.functions.literals import storable
-from hemline.plans import loads, sales, stats
+from hemline.plans import features, loads, sales, stats
 from hemline.schemas import TABLES
 from hemline.session import fresh_work_path
 from hemline.streaming import feeds
@@ -69,3 +69,38 @@ def test_headline_measures_per_store_and_type(spark):
             for r in sales.sales_kpis_by_store(spark, folder).collect()}
     assert rows == {("store", "Online"): (20.0, 1, 100), ("store", "Physical"): (10.0, 1, 101),
                     ("type", "Online"): (20.0, 1, None), ("type", "Physical"): (10.0, 1, None)}
+
+
+def test_pairs_of_large_equal_orders(spark):
+    skus = [f"S{i:02d}" for i in range(25)]
+    rows = [line(100 * o + i, f"o{o}", dt.datetime(2025, 5, 1), sku=s)
+            for o in range(6) for i, s in enumerate(skus)]
+    rows.append(line(999, "o9", dt.datetime(2025, 5, 1), sku="S00"))
+    folder = write(spark, catalog_scrape=[catalog_row(i, s) for i, s in enumerate(skus)], order_lines=rows)
+    got = {(r.sku_a, r.sku_b): r for r in features.basket_affinity(spark, folder).collect()}
+    assert len(got) == 25 * 24
+    pair = got["S00", "S01"]
+    assert pair.orders_ab == 6
+    assert abs(pair.support - 6 / 7) < 1e-12
+    assert abs(pair.confidence - 6 / 7) < 1e-12
+    assert abs(got["S01", "S00"].confidence - 1) < 1e-12
+    assert abs(pair.lift - 1) < 1e-12
+
+
+def test_cluster_revenue_includes_newly_scraped_products(spark):
+    old = [catalog_row(i, s, price=f"£{i * 10}.00") for i, s in enumerate("ABCDEF", start=2)]
+    sold = [line(i, f"o{i}", dt.datetime(2025, 5, 1), sku=s) for i, s in enumerate("ABCDEFG")]
+    before = write(spark, catalog_scrape=old, order_lines=sold)
+    after = write(spark, catalog_scrape=[catalog_row(1, "G"), *old], order_lines=sold)
+    revenue = [sum(r.revenue for r in features.cluster_performance(spark, f).collect())
+               for f in (before, after)]
+    assert revenue == [60, 70]
+
+
+def test_month_grid_has_every_cell(spark):
+    folder = write(spark, catalog_scrape=[catalog_row(1, "A"), catalog_row(2, "B", category="Shoes")],
+                   order_lines=[line(1, "o1", dt.datetime(2025, 5, 1)),
+                                line(2, "o2", dt.datetime(2025, 6, 1), sku="B")])
+    got = {(r.category, r.year_month): r.revenue for r in sales.category_month_matrix(spark, folder).collect()}
+    assert got == {("Tops", "2025-05"): 10, ("Tops", "2025-06"): 0,
+                   ("Shoes", "2025-05"): 0, ("Shoes", "2025-06"): 10}

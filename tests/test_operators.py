@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from hemline.functions.money import line_economics
+from hemline.operators import quantiles
 from hemline.operators.leaders import greedy_leaders
 from hemline.operators.numbering import number_rows, running_totals
 from hemline.operators.quantiles import exact_quantiles
@@ -78,6 +79,12 @@ def test_exact_quantiles_match_pandas(spark):
         assert np.allclose([float(g) for g in got], want), (n, got, want)
 
 
+def test_quantiles_of_many_distinct_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "DRIVER_VALUES", 3)
+    df = spark.createDataFrame([(v % 50,) for v in range(201)] + [(None,)], "x int")
+    assert exact_quantiles(df, "x", [0, Fraction(1, 2), 1]) == [0, 24, 49]
+
+
 def test_price_edges_are_exact(spark):
     df = spark.createDataFrame([(Decimal(v),) for v in ("10", "20", "30", "40")] + [(None,)],
                                "p decimal(18,2)")
