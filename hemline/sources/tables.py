@@ -27,10 +27,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a table as Parquet. By default a path that exists is an error."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        gathered(df, *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+
+
+def gathered(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring the rows of each table partition together before a write.
+
+    Each partition then gets a few files, not one from every task; adaptive
+    execution splits the large ones over several tasks.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -124,7 +133,7 @@ def write_partition_versions(df: DataFrame, base: str, partition: str,
     """
     spark = df.sparkSession
     version = new_version(base).rsplit("/", 1)[1][len("v="):]
-    (df.withColumn("v", F.lit(version)).write.mode("append")
+    (gathered(df, partition).withColumn("v", F.lit(version)).write.mode("append")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .partitionBy(partition, "v").parquet(base))
     base = base.rstrip("/")

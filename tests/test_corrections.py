@@ -7,6 +7,7 @@ from hemline.functions.literals import storable
 from hemline.plans import features, loads, sales, stats
 from hemline.schemas import TABLES
 from hemline.session import fresh_work_path
+from hemline.sources.tables import write_version
 from hemline.streaming import feeds
 from tests.tiny import catalog_row, line, write
 
@@ -97,6 +98,14 @@ def test_cluster_revenue_includes_newly_scraped_products(spark):
     assert revenue == [60, 70]
 
 
+def test_partitioned_write_makes_few_files(spark):
+    rows = spark.range(0, 4000, numPartitions=16).selectExpr("id", "id % 5 AS month")
+    path = write_version(rows, fresh_work_path(spark, "few_files"), partition_by=["month"])
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4000
+    assert len(stored.inputFiles()) == 5
+
+
 def test_month_grid_has_every_cell(spark):
     folder = write(spark, catalog_scrape=[catalog_row(1, "A"), catalog_row(2, "B", category="Shoes")],
                    order_lines=[line(1, "o1", dt.datetime(2025, 5, 1)),
