@@ -115,7 +115,12 @@ def master_and_aliases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def brand_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    master, _ = master_and_aliases(raw_brands(spark, tables_dir))
+    """Canonical brands with their number of spellings; also stores them with their aliases."""
+    master, aliases = master_and_aliases(raw_brands(spark, tables_dir))
+    version = new_version(warehouse_path(spark, tables_dir, "brand_names"))
+    write_table(master_table(master), f"{version}/brand_master")
+    write_table(alias_table(aliases), f"{version}/brand_alias")
+    commit_version(spark, version)
     return master.select("leader", "brand_canonical", "aliases")
 
 
@@ -127,6 +132,21 @@ def product_links(pb: DataFrame, aliases: DataFrame) -> DataFrame:
                     F.col("brand_master_id").isNotNull().alias("linked")))
 
 
+def master_table(master: DataFrame) -> DataFrame:
+    """Canonical brands with the flags that editors may change later."""
+    return master.select(
+        "brand_master_id", "brand_canonical", F.lit(None).cast("string").alias("brand_parent"),
+        F.lit(False).alias("is_sub_brand"), F.lit(True).alias("active_flag"))
+
+
+def alias_table(aliases: DataFrame) -> DataFrame:
+    """Every raw spelling with its master id, where it came from and how sure the link is."""
+    return number_rows(aliases.select("brand_master_id", F.col("brand").alias("alias_text")),
+                       ["alias_text"], "alias_id").select(
+        "alias_id", "brand_master_id", "alias_text", F.lit("dim_brand").alias("source"),
+        F.lit(1.0).alias("confidence"))
+
+
 def build_brand_master(spark: SparkSession, tables_dir: str, dst: str) -> DataFrame:
     """Resolve spellings, write brand_master, brand_alias and product links.
 
@@ -134,16 +154,9 @@ def build_brand_master(spark: SparkSession, tables_dir: str, dst: str) -> DataFr
     """
     raw = raw_brands(spark, tables_dir)
     master, aliases = master_and_aliases(raw)
-    bm = master.select(
-        "brand_master_id", "brand_canonical", F.lit(None).cast("string").alias("brand_parent"),
-        F.lit(False).alias("is_sub_brand"), F.lit(True).alias("active_flag"))
-    ba = number_rows(aliases.select("brand_master_id", F.col("brand").alias("alias_text")),
-                     ["alias_text"], "alias_id").select(
-        "alias_id", "brand_master_id", "alias_text", F.lit("dim_brand").alias("source"),
-        F.lit(1.0).alias("confidence"))
     version = new_version(dst)
-    write_table(bm, f"{version}/brand_master")
-    write_table(ba, f"{version}/brand_alias")
+    write_table(master_table(master), f"{version}/brand_master")
+    write_table(alias_table(aliases), f"{version}/brand_alias")
     links = product_links(product_brands(spark, tables_dir), aliases)
     write_table(links, f"{version}/product_brand_master")
     commit_version(spark, version)
@@ -182,7 +195,10 @@ def fuzzy_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Unlike the master build there is no length-gap rule, names shorter than
     three characters pair with nothing, and no cap on the number of names.
     """
-    raw = raw_brands(spark, tables_dir)
+    return fuzzy_duplicates(raw_brands(spark, tables_dir))
+
+
+def fuzzy_duplicates(raw: DataFrame) -> DataFrame:
     names = raw.groupBy("brand_normalized").agg(F.min("first_product").alias("ord")).select(
         F.col("brand_normalized").alias("node"), "ord")
     long_names = names.where(F.length("node") >= 3).select(F.col("node").alias("n"))
@@ -196,6 +212,19 @@ def fuzzy_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "leader", F.transform("_m", lambda s: s["node"]).alias("members"))
 
 
+def brand_audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand counts before and after normalising, with the numbers of duplicate groups."""
+    raw = raw_brands(spark, tables_dir).checkpoint(eager=True)
+    forms = raw.groupBy("brand_normalized").agg(F.count(F.lit(1)).alias("spellings")).agg(
+        F.coalesce(F.sum("spellings"), F.lit(0)).alias("raw_brands"),
+        F.count(F.lit(1)).alias("normalized_brands"),
+        F.count_if(F.col("spellings") >= 2).alias("collision_groups"))
+    return forms.select(
+        "raw_brands", "normalized_brands",
+        (F.col("raw_brands") - F.col("normalized_brands")).alias("potential_reduction"),
+        "collision_groups", F.lit(count_rows(fuzzy_duplicates(raw))).cast("long").alias("fuzzy_clusters"))
+
+
 def brand_short_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_brands(spark, tables_dir)
     return raw.select("brand", text.short_brand("brand").alias("short_brand"))
@@ -226,19 +255,20 @@ def brand_parent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_master_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checklist: unique canonical keys, families apart, link coverage."""
-    raw = raw_brands(spark, tables_dir)
-    master, aliases = master_and_aliases(raw)
-    master, aliases = master.persist(), aliases.persist()
+    master, aliases = master_and_aliases(raw_brands(spark, tables_dir))
+    links = product_links(product_brands(spark, tables_dir), aliases)
+    return check_master(master, aliases, links, read_table(spark, tables_dir, "brand_families"))
+
+
+def check_master(master: DataFrame, aliases: DataFrame, links: DataFrame, families: DataFrame) -> DataFrame:
     collisions = (master.groupBy(text.normalize_brand("brand_canonical").alias("k"))
                   .agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2))
-    fam = read_table(spark, tables_dir, "brand_families")
     am = aliases.select("brand", "brand_master_id")
-    merged = (fam.join(am.withColumnRenamed("brand", "brand_name")
-                       .withColumnRenamed("brand_master_id", "m1"), "brand_name")
+    merged = (families.join(am.withColumnRenamed("brand", "brand_name")
+                            .withColumnRenamed("brand_master_id", "m1"), "brand_name")
               .join(am.withColumnRenamed("brand", "parent_name")
                     .withColumnRenamed("brand_master_id", "m2"), "parent_name")
               .where(F.col("m1") == F.col("m2")))
-    links = product_links(product_brands(spark, tables_dir), aliases)
     cov = links.agg(F.count(F.lit(1)).alias("n"), F.count_if("linked").alias("k")).first()
     coverage = 100.0 * cov["k"] / cov["n"] if cov["n"] else 0.0
     n_coll = count_rows(collisions)
@@ -246,5 +276,4 @@ def brand_master_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [("canonical_collisions", float(n_coll), n_coll == 0),
             ("families_merged", float(n_merged), True),
             ("link_coverage", coverage, coverage >= COVERAGE_GATE)]
-    return spark.createDataFrame(rows, "check string, observed double, passed boolean")
-
+    return links.sparkSession.createDataFrame(rows, "check string, observed double, passed boolean")

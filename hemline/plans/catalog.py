@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions import text
 from hemline.functions.literals import parse_description, parse_images
+from hemline.functions.money import ratio
 from hemline.operators.numbering import number_rows
 from hemline.operators.quantiles import exact_quantiles
 from hemline.schemas import CATALOG_SCRAPE
@@ -316,6 +317,32 @@ def catalog_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
           h["products_with_sizes"], s["size_rows"])], schema)
 
 
+def catalog_kpis_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline figures per category, per price bucket and per pair of both.
+
+    ``bucket_share`` is the row's part of its category's products, or of all
+    products in the rows per bucket.
+    """
+    p = priced(first_products(spark, tables_dir, "price", "size", "category"))
+    labels = F.coalesce(F.size(F.array_distinct(text.size_pieces("size"))), F.lit(0))
+    p = p.select("category", bucket("price_num", *bucket_edges(p)).alias("price_bucket"), "price_num", "size",
+                 F.when(F.col("size").isNotNull(), labels).otherwise(0).alias("labels"))
+    g = p.groupingSets([["category"], ["price_bucket"], ["category", "price_bucket"]],
+                       "category", "price_bucket").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("products"),
+        F.avg(F.col("price_num").cast("double")).alias("avg_price"),
+        F.min("price_num").alias("min_price"), F.max("price_num").alias("max_price"),
+        F.count("size").alias("products_with_sizes"), F.sum(F.col("labels").cast("long")).alias("size_rows"))
+    g = g.withColumn("level", F.when(F.col("_gid") == 1, "category").when(F.col("_gid") == 2, "bucket")
+                     .otherwise("pair"))
+    # Rows per bucket have no category, so they share one total.
+    total = F.sum("products").over(Window.partitionBy("level", "category"))
+    return g.select(
+        "level", "category", "price_bucket", "products",
+        F.format_number("products", 0).alias("products_label"), "avg_price", "min_price", "max_price",
+        "products_with_sizes", "size_rows", ratio(F.col("products"), total).alias("bucket_share"))
+
+
 def catalog_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = priced(products(spark, tables_dir, "price", "category", "name").select("product_id", "sku", "id_raw", "price",
                                                   "category", "name"))

@@ -7,9 +7,10 @@ partitioned numbering operator supplies without a single-task window.
 
 from __future__ import annotations
 
+import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.money import ratio
@@ -70,7 +71,6 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     (recency reversed). Frequency takes its rank among customers, ties by
     customer id, scaled to 1..5 as max(1, ceil(5 (k - 1) / (n - 1))).
     """
-    rfm = rfm.persist()
     probs = [Fraction(1, 5), Fraction(2, 5), Fraction(3, 5), Fraction(4, 5)]
     r_edges = exact_quantiles(rfm, "Recency", probs)
     m_edges = exact_quantiles(rfm, "Monetary", probs)
@@ -117,8 +117,37 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
 
 
+def segment_value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the buying customers and of their revenue in each segment."""
+    g = segments(spark, tables_dir).groupBy("Customer_Segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("Monetary").cast(TOTAL).alias("revenue"))
+    everyone = Window.partitionBy()
+    return g.select(
+        "Customer_Segment", "customers", "revenue",
+        ratio(F.col("customers"), F.sum("customers").over(everyone)).alias("customer_share"),
+        ratio(F.col("revenue"), F.sum("revenue").over(everyone)).alias("revenue_share"))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str,
+                      before: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Customers per pair of segments: by sales before a date, and by all sales.
+
+    Customers who first bought later have no earlier segment.
+    """
+    orders = (star_lines(spark, tables_dir)
+              .groupBy("customer_id", "order_id", "sale_date")
+              .agg(F.sum("total_amount").alias("total_amount")).checkpoint(eager=True))
+    then = rfm_segments(orders.where(F.col("sale_date") < F.lit(before))).select(
+        "customer_id", F.col("Customer_Segment").alias("from_segment"))
+    now = rfm_segments(orders).select("customer_id", F.col("Customer_Segment").alias("to_segment"))
+    g = now.join(then, "customer_id", "left").groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"))
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return g.withColumn("from_share", ratio(F.col("customers"), total))
+
+
 def recency_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rfm = rfm_metrics(star_lines(spark, tables_dir)).persist()
+    rfm = rfm_metrics(star_lines(spark, tables_dir))
     edges = exact_quantiles(rfm, "Recency", [Fraction(1, 3), Fraction(2, 3)])
     b = bin_by_edges("Recency", edges)
     tier = F.when(b == 1, "High").when(b == 2, "Mid").otherwise("Low")

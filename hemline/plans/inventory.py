@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hemline.functions import text
 from hemline.functions.money import ratio
+from hemline.plans.catalog import warehouse_path
 from hemline.plans.common import catalog_products, stores, valid_lines
-from hemline.sources.tables import read_table
+from hemline.sources.tables import read_table, write_version
 
 STOCK_COLUMNS = ["snapshot_date", "store_id", "sku", "stock_on_hand",
                  "reorder_point", "last_restock_date"]
@@ -94,6 +95,47 @@ def stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.count_if(is_low()).alias("low_rows"))
 
 
+def stock_trend_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units on hand per count date and store."""
+    per = stock_rows(spark, tables_dir).groupBy("snapshot_date", "store_id").agg(
+        F.sum(F.col("stock_on_hand").cast("long")).alias("stock"))
+    shops = stores(spark, tables_dir).select("store_id", "store_name")
+    return per.join(shops, "store_id").select("snapshot_date", "store_id", "store_name", "stock")
+
+
+def stock_reorder_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock and reorder points per count date: in total, per store, per store and sku."""
+    dims = ["snapshot_date", "store_id", "sku"]
+    sums = stock_rows(spark, tables_dir).groupingSets([dims[:1], dims[:2], dims], *dims).agg(
+        F.grouping_id().alias("_gid"),
+        F.sum(F.col("stock_on_hand").cast("long")).alias("stock"),
+        F.sum(F.col("reorder_point").cast("long")).alias("reorder"))
+    level = F.when(F.col("_gid") == 3, 0).when(F.col("_gid") == 1, 1).otherwise(2)
+    return sums.select(level.cast("int").alias("level"), *dims, "stock", "reorder")
+
+
+def store_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store's stock and number of low rows at its own latest count.
+
+    The low rows themselves are written to the table ``store_low_stock``,
+    lowest stock first.
+    """
+    rows = stock_rows(spark, tables_dir)
+    last = rows.groupBy("store_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    current = rows.join(last, ["store_id", "snapshot_date"], "left_semi").checkpoint(eager=True)
+    low = (_with_products(current.where(is_low()), spark, tables_dir)
+           .select("store_id", "snapshot_date", "sku", "product_name", "stock_on_hand", "reorder_point")
+           .orderBy("stock_on_hand", "store_id", "sku"))
+    write_version(low, warehouse_path(spark, tables_dir, "store_low_stock"))
+    status = current.groupBy("store_id").agg(
+        F.max("snapshot_date").alias("latest_date"),
+        F.sum(F.col("stock_on_hand").cast("long")).alias("total_stock"),
+        F.count_if(is_low()).alias("low_rows"))
+    shops = stores(spark, tables_dir).select("store_id", "store_name")
+    return status.join(shops, "store_id").select(
+        "store_id", "store_name", "latest_date", "total_stock", "low_rows")
+
+
 def replenishment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store at the latest count: stock against reorder points.
 

@@ -130,6 +130,14 @@ def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sum_money("profit").alias("profit"))
 
 
+def revenue_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and profit per week, Monday to Sunday."""
+    s = star_lines(spark, tables_dir)
+    return s.groupBy(F.trunc("sale_date", "week").alias("week_start")).agg(
+        _sum_money("total_amount").alias("revenue"),
+        _sum_money("profit").alias("profit"))
+
+
 def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = star_lines(spark, tables_dir)
     g = s.groupBy("store_type").agg(_sum_money("total_amount").alias("revenue"))
@@ -472,12 +480,24 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.split("pair", r"\|").getItem(1).alias("col_b"), "r")
 
 
+def trend_line(n: Column, sy: Column, sty: Column) -> tuple[Column, Column]:
+    """Intercept and slope of the least-squares line over days 0 to n - 1.
+
+    The sums over the gap-free day range have closed forms in t, so no
+    category x day grid is built: only days with sales contribute to
+    ``sy`` = sum(y) and ``sty`` = sum(t y).
+    """
+    st = n * (n - 1) / 2
+    stt = (n - 1) * n * (2 * n - 1) / 6
+    den = n * stt - st * st
+    slope = F.when(den != 0, (n * sty - st * sy) / den).otherwise(F.lit(0.0))
+    return (sy - slope * st) / n, slope
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 30) -> DataFrame:
     """Per-category linear trend of daily revenue, extended ``horizon`` days.
 
-    Days without sales count as 0. The least-squares sums over the gap-free
-    day range have closed forms in t, so no category x day grid is built:
-    only days with sales contribute to sum(y) and sum(t y).
+    Days without sales count as 0.
     """
     s = star_lines(spark, tables_dir)
     days = (s.groupBy("category", "sale_date").agg(F.sum("total_amount").alias("y"))
@@ -489,12 +509,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 30) ->
     t = F.datediff("sale_date", "d0").cast("double")
     y = F.col("y").cast("double")
     per = daily.groupBy("category", "d0", "d1").agg(F.sum(y).alias("sy"), F.sum(t * y).alias("sty"))
-    n = (F.datediff("d1", "d0") + 1).cast("double")
-    st = n * (n - 1) / 2
-    stt = (n - 1) * n * (2 * n - 1) / 6
-    den = n * stt - st * st
-    b = F.when(den != 0, (n * F.col("sty") - st * F.col("sy")) / den).otherwise(F.lit(0.0))
-    a = (F.col("sy") - b * st) / n
+    a, b = trend_line((F.datediff("d1", "d0") + 1).cast("double"), F.col("sy"), F.col("sty"))
     fit = per.select("category", "d0", "d1", a.alias("a"), b.alias("b"))
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
