@@ -104,6 +104,7 @@ def canonical_name() -> F.Column:
 
 def master_and_aliases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Canonical brand per cluster and every spelling's master id."""
+    raw = raw.checkpoint(eager=True)  # distinct spellings: short, and read several times
     cl = clusters(raw)
     spelled = raw.join(cl, "brand_normalized")
     master = spelled.groupBy("leader").agg(

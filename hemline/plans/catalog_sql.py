@@ -189,3 +189,30 @@ SELECT f.category, top.products, q1, median, q3,
 FROM f JOIN top USING (category) JOIN under USING (category)
 GROUP BY f.category, top.products, q1, median, q3
 """
+
+CATALOG_KPIS_BY_CATEGORY_SQL = f"""WITH {PRODUCTS_ALL},
+p AS (SELECT category, {PRICE} AS price, size,
+             len(list_distinct([regexp_replace(x, '^[{WS_BODY}]+|[{WS_BODY}]+$', '', 'g')
+                                FOR x IN string_split(size, ',')])) AS labels FROM products),
+e AS (SELECT quantile_cont(price::DOUBLE, 0.33) AS q33, quantile_cont(price::DOUBLE, 0.66) AS q66 FROM p),
+b AS (SELECT p.*, CASE WHEN price <= q33 THEN 'Low' WHEN price <= q66 THEN 'Mid' WHEN price > q66 THEN 'High' END
+             AS price_bucket FROM p, e),
+g AS (SELECT CASE WHEN grouping(price_bucket) = 1 THEN 'category' WHEN grouping(category) = 1 THEN 'bucket'
+             ELSE 'pair' END AS level, category, price_bucket, count(*) AS products,
+             format('{{:,}}', count(*)) AS products_label, avg(price::DOUBLE) AS avg_price,
+             min(price) AS min_price, max(price) AS max_price, count(size) AS products_with_sizes,
+             coalesce(sum(labels), 0) AS size_rows
+      FROM b GROUP BY GROUPING SETS ((category), (price_bucket), (category, price_bucket)))
+SELECT *, products::DOUBLE / sum(products) OVER (PARTITION BY level, category) AS bucket_share FROM g
+"""
+
+PRICE_HISTOGRAM_UNDER_500_SQL = f"""WITH {PRODUCTS_ALL},
+c AS (SELECT ({PRICE} * 100)::BIGINT AS cents FROM products WHERE {PRICE} < 500),
+b AS (SELECT min(cents) AS lo, max(cents) AS hi FROM c),
+k AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least((cents - lo) * 50 // (hi - lo) + 1, 50) END AS bin FROM c, b),
+bins AS (SELECT unnest(range(1, 51)) AS bin)
+SELECT bins.bin::INT AS bin, lo / 100.0 + (bins.bin - 1) * ((hi - lo) / 100.0 / 50) AS lower,
+       lo / 100.0 + bins.bin * ((hi - lo) / 100.0 / 50) AS upper,
+       (SELECT count(*) FROM k WHERE k.bin = bins.bin) AS products
+FROM bins, b WHERE lo IS NOT NULL
+"""

@@ -53,3 +53,20 @@ SELECT customer_id, recency,
        CASE 1 + (recency > q[1])::INT + (recency > q[2])::INT WHEN 1 THEN 'High' WHEN 2 THEN 'Mid' ELSE 'Low' END AS tier
 FROM rfm, e
 """
+
+SEGMENT_VALUE_SHARES_SQL = f"""{RFM}
+SELECT Customer_Segment, count(*) AS customers, sum(Monetary) AS revenue,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS customer_share,
+       sum(Monetary)::DOUBLE / nullif(sum(sum(Monetary)) OVER (), 0) AS revenue_share
+FROM seg GROUP BY 1
+"""
+
+# The scoring stated twice: over the sales before 2025, and over all of them.
+SEGMENT_MIGRATION_SQL = f"""
+WITH old AS ({RFM.replace("WHERE p.category IS NOT NULL", "WHERE p.category IS NOT NULL AND l.sold_at < DATE '2025-01-01'")}
+SELECT customer_id, Customer_Segment AS from_segment FROM seg),
+new AS ({RFM} SELECT customer_id, Customer_Segment AS to_segment FROM seg)
+SELECT from_segment, to_segment, count(*) AS customers,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY from_segment) AS from_share
+FROM new LEFT JOIN old USING (customer_id) GROUP BY 1, 2
+"""

@@ -66,3 +66,21 @@ SELECT row_number() OVER (ORDER BY velocity DESC, store_id, sku, stock_on_hand):
        store_id, sku, stock_on_hand, reorder_point, velocity
 FROM low ORDER BY velocity DESC, store_id, sku, stock_on_hand LIMIT 20
 """
+
+STOCK_TREND_BY_STORE_SQL = f"""{STOCK}
+SELECT snapshot_date, store_id, any_value(store_name) AS store_name, sum(stock_on_hand) AS stock
+FROM known JOIN stores USING (store_id) GROUP BY 1, 2
+"""
+
+STOCK_REORDER_TREND_SQL = f"""{STOCK}
+SELECT (2 - grouping(store_id) - grouping(sku))::INT AS level, snapshot_date, store_id, sku,
+       sum(stock_on_hand) AS stock, sum(reorder_point) AS reorder
+FROM known GROUP BY GROUPING SETS ((snapshot_date), (snapshot_date, store_id), (snapshot_date, store_id, sku))
+"""
+
+STORE_STOCK_STATUS_SQL = f"""{STOCK}
+SELECT store_id, any_value(store_name) AS store_name, max(snapshot_date) AS latest_date,
+       sum(stock_on_hand) AS total_stock, count(*) FILTER (WHERE stock_on_hand <= reorder_point) AS low_rows
+FROM known k JOIN stores USING (store_id)
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM known o WHERE o.store_id = k.store_id) GROUP BY 1
+"""

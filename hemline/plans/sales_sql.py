@@ -487,3 +487,18 @@ SELECT p.col_a, p.col_b,
     END END AS r
 FROM pairs p JOIN stats sa ON sa.c = p.col_a JOIN stats sb ON sb.c = p.col_b
 """
+
+REVENUE_TREND_WEEKLY_SQL = f"""{WITH_STAR}
+SELECT date_trunc('week', sale_date)::DATE AS week_start, sum(amount) AS revenue, sum(profit) AS profit
+FROM star GROUP BY 1
+"""
+
+SALES_KPIS_BY_STORE_SQL = f"""{WITH_STAR}
+SELECT CASE WHEN grouping(store_id) = 0 THEN 'store' ELSE 'type' END AS level, store_type, store_id, store_name,
+       sum(amount) AS revenue, sum(profit) AS profit, sum(profit)::DOUBLE / nullif(sum(amount), 0) AS margin,
+       count(DISTINCT order_id) AS orders, count(*) AS lines, sum(quantity) AS units,
+       sum(amount)::DOUBLE / count(DISTINCT order_id) AS aov,
+       count(*)::DOUBLE / count(DISTINCT order_id) AS lines_per_order,
+       sum(quantity)::DOUBLE / count(DISTINCT order_id) AS units_per_order, avg(unit_price::DOUBLE) AS avg_unit_price
+FROM star GROUP BY GROUPING SETS ((store_type), (store_type, store_id, store_name))
+"""

@@ -3,7 +3,8 @@
 import pytest
 
 from hemline.plans import (catalog, catalog_sql, customers, customers_sql, features, inventory,
-                           inventory_sql, loads, quality, quality_sql, sales, sales_sql, stats)
+                           inventory_sql, loads, product_reports, product_reports_sql, quality,
+                           quality_sql, sales, sales_history, sales_history_sql, sales_sql, stats)
 from hemline.streaming import feeds
 from tests.compare import compare, duck
 
@@ -86,6 +87,21 @@ CASES = [
     (customers.segment_distribution, customers_sql.SEGMENT_DISTRIBUTION_SQL),
     (customers.segment_category_matrix, customers_sql.SEGMENT_CATEGORY_MATRIX_SQL),
     (customers.recency_tiers, customers_sql.RECENCY_TIERS_SQL),
+    (customers.segment_value_shares, customers_sql.SEGMENT_VALUE_SHARES_SQL),
+    (customers.segment_migration, customers_sql.SEGMENT_MIGRATION_SQL),
+    (catalog.catalog_kpis_by_category, catalog_sql.CATALOG_KPIS_BY_CATEGORY_SQL),
+    (stats.price_histogram_under_500, catalog_sql.PRICE_HISTOGRAM_UNDER_500_SQL),
+    (inventory.stock_trend_by_store, inventory_sql.STOCK_TREND_BY_STORE_SQL),
+    (inventory.stock_reorder_trend, inventory_sql.STOCK_REORDER_TREND_SQL),
+    (inventory.store_stock_status, inventory_sql.STORE_STOCK_STATUS_SQL),
+    (sales.revenue_trend_weekly, sales_sql.REVENUE_TREND_WEEKLY_SQL),
+    (sales.sales_kpis_by_store, sales_sql.SALES_KPIS_BY_STORE_SQL),
+    (sales_history.customer_retention, sales_history_sql.CUSTOMER_RETENTION_SQL),
+    (sales_history.revenue_restatement, sales_history_sql.REVENUE_RESTATEMENT_SQL),
+    (sales_history.forecast_backtest, sales_history_sql.FORECAST_BACKTEST_SQL),
+    (product_reports.category_leaders, product_reports_sql.CATEGORY_LEADERS_SQL),
+    (product_reports.brand_slicer_totals, product_reports_sql.BRAND_SLICER_TOTALS_SQL),
+    (product_reports.best_seller_stockouts, product_reports_sql.BEST_SELLER_STOCKOUTS_SQL),
     (quality.table_volumes, quality_sql.TABLE_VOLUMES_SQL),
     (quality.orphan_keys, quality_sql.ORPHAN_KEYS_SQL),
     (quality.key_violations, quality_sql.KEY_VIOLATIONS_SQL),
