@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -177,4 +176,3 @@ def test_a_new_shard_takes_its_share_and_little_else_moves(spark):
 def test_empty_tables(spark, run):
     empty = documents(spark, ["x"]).limit(0)
     assert run(empty, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
-    assert zlib.crc32(b"") == 0
