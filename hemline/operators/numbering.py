@@ -10,7 +10,9 @@ are taken from the very same partitioning, even if executors are lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.session import checkpoint_root
@@ -21,6 +23,22 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _sorted_ranges(df: DataFrame, order: list[str | Column], partitions: int) -> DataFrame:
+    """The rows sorted over range partitions, with partition (_pid) and place there (_at, from 0)."""
+    checkpoint_root(df.sparkSession)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return (df.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+            .withColumn("_pid", F.spark_partition_id()).withColumn("_at", place)
+            .checkpoint(eager=True))
+
+
+def _before(sums: dict, partitions: int) -> Column:
+    """Total of all partitions before a row's own, looked up by position."""
+    totals = accumulate((sums.get(i) or 0 for i in range(partitions - 1)), initial=0)
+    return F.get(F.lit(list(totals)), F.col("_pid"))
+
+
 def number_rows(df: DataFrame, order: list[str | Column], name: str,
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be unique).
@@ -28,74 +46,24 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str,
     Ties in ``order`` would make the numbering depend on row arrival, so
     callers pass a unique key as the last sort column.
     """
-    checkpoint_root(df.sparkSession)
     p = partitions or _partitions(df)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(p, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = sorted(
-        (r["_pid"], r["n"]) for r in
-        ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
-    for pid, n in counts:
-        offsets[pid] = running
-        running += n
-    offset_map = F.create_map(*[x for pid, off in offsets.items()
-                                for x in (F.lit(pid), F.lit(off))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (
-        ranged
-        .withColumn(name, (F.element_at(offset_map, F.col("_pid")) + local + 1).cast("long"))
-        .drop("_pid", "_mid")
-    )
+    ranged = _sorted_ranges(df, order, p)
+    counts = dict(ranged.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    return ranged.withColumn(name, (_before(counts, p) + F.col("_at") + 1).cast("long")).drop("_pid", "_at")
 
 
 def running_totals(df: DataFrame, order: list[str | Column], name: str,
                    value: str, total_name: str, partitions: int | None = None) -> DataFrame:
     """Number rows like :func:`number_rows` and add a running sum of ``value``.
 
-    Each range partition sums its own rows; the partition sums (one small
-    row each) become offsets, and the running sum inside a partition is a
-    window over that partition only, so every task sees one balanced range.
+    The running sum inside a partition is a window over that partition only,
+    so every task sees one balanced range.
     """
-    from pyspark.sql import Window
-
-    checkpoint_root(df.sparkSession)
     p = partitions or _partitions(df)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
-        df.repartitionByRange(p, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    parts = sorted(
-        (r["_pid"], r["n"], r["s"]) for r in
-        ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"),
-                                   F.sum(value).alias("s")).collect())
-    n_off, s_off, n_run, s_run = {}, {}, 0, 0
-    for pid, n, s in parts:
-        n_off[pid], s_off[pid] = n_run, s_run
-        n_run += n
-        s_run += s if s is not None else 0
-
-    def as_map(d):
-        if not d:
-            return F.create_map().cast("map<int,decimal(38,2)>")
-        return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
-
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    w = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged
-        .withColumn(name, (F.element_at(as_map(n_off), F.col("_pid")) + local + 1).cast("long"))
-        .withColumn(total_name, F.element_at(as_map(s_off), F.col("_pid")) + F.sum(value).over(w))
-        .drop("_pid", "_mid")
-    )
+    ranged = _sorted_ranges(df, order, p)
+    parts = ranged.groupBy("_pid").agg(F.count(F.lit(1)), F.sum(value)).collect()
+    counts, sums = {r[0]: r[1] for r in parts}, {r[0]: r[2] for r in parts}
+    so_far = Window.partitionBy("_pid").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(name, (_before(counts, p) + F.col("_at") + 1).cast("long"))
+            .withColumn(total_name, _before(sums, p) + F.sum(value).over(so_far))
+            .drop("_pid", "_at"))
