@@ -1,25 +1,26 @@
 """Structured Streaming jobs over the order-line and stock-count feeds.
 
 Each job reads its feed folder as a file stream and applies every
-micro-batch with ``foreachBatch`` as an idempotent merge into a versioned
-table: replaying a batch after a crash (the checkpoint records which files
-were done) leaves the table unchanged, so restarts neither lose nor double
-rows. ``trigger(availableNow=True)`` processes what has arrived and stops,
-which suits scheduled runs; the same queries run continuously with a
-processing-time trigger.
+micro-batch with ``foreachBatch``. The sales fact is merged month by month;
+the other jobs only add a batch's own rows and settle versions when the table
+is read. Replaying a batch after a crash (the checkpoint records which files
+were done) changes no result, so restarts neither lose nor double rows.
+``trigger(availableNow=True)`` processes what has arrived and stops, which
+suits scheduled runs; the same queries run continuously with a processing-time
+trigger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hemline.functions.money import extend, unit_price
 from hemline.operators.versions import latest_per_key
 from hemline.plans.loads import merge_order_lines, read_merged_fact
 from hemline.schemas import ORDER_LINES, STOCK_SNAPSHOTS, TOTAL
 from hemline.session import is_folder
-from hemline.sources.tables import current_path, write_version
 
 
 def _run(stream: DataFrame, checkpoint: str, apply) -> None:
@@ -57,22 +58,27 @@ def _clock_hour(col: str) -> Column:
 
 # Stream state (progress and tables) lives under a folder named for its
 # layout, so state written by an incompatible layout is never resumed.
-STATE_LAYOUT = "state-v3"
+STATE_LAYOUT = "state-v4"
 
+LINE_AMOUNTS = "transaction_id long, sold_at timestamp_ntz, loaded_at timestamp_ntz, amount decimal(18,2)"
 
-def _table(spark: SparkSession, base: str) -> DataFrame | None:
-    path = current_path(spark, base)
-    return None if path is None else spark.read.parquet(path)
 
+def _append(rows: DataFrame, base: str) -> None:
+    """Add a batch's rows to the table at ``base``; what is there stays as it is.
 
-def _result(spark: SparkSession, base: str) -> DataFrame:
+    A batch that is replayed after a crash may add rows again, so readers of
+    the table count equal rows once.
+    """
+    rows.write.mode("append").parquet(base)
+
+
+def _stored(spark: SparkSession, base: str, schema: str | StructType) -> DataFrame:
     """The stream's table, or a clear error when progress outlived it."""
-    path = current_path(spark, base)
-    if path is None:
+    if not is_folder(spark, base):
         raise RuntimeError(
             f"no table under {base}; its checkpoint records progress without the table, "
             "so restore the table or start from a new checkpoint")
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(base)
 
 
 # ------------------------------------------------------------ order lines
@@ -97,20 +103,6 @@ def too_late():
     return (F.col("loaded_at") - F.col("sold_at")) > F.expr("INTERVAL 7 DAYS")
 
 
-def _upsert_lines(spark: SparkSession, base: str, records: DataFrame, cols: list[str]) -> None:
-    current = _table(spark, base)
-    rows = records if current is None else current.unionByName(records)
-    write_version(latest_per_key(rows, "transaction_id", "loaded_at").select(*cols), base)
-
-
-def _count_dropped(spark: SparkSession, base: str, batch_id: int, dropped: int) -> None:
-    """Record dropped-record counts keyed by batch, so a replay overwrites."""
-    current = _table(spark, base)
-    row = spark.createDataFrame([(batch_id, dropped)], "batch_id long, dropped long")
-    rows = row if current is None else current.where(F.col("batch_id") != batch_id).unionByName(row)
-    write_version(rows, base)
-
-
 def daily_revenue(spark: SparkSession, src: str, base: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """Daily revenue that accepts records up to seven days late.
@@ -118,52 +110,44 @@ def daily_revenue(spark: SparkSession, src: str, base: str, checkpoint: str,
     Too-late records are counted per batch and ignored; among the rest the
     latest version of each line counts once.
     """
-    cols = ["transaction_id", "sold_at", "loaded_at", "amount"]
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         b = batch.persist()
-        late = b.where(too_late()).count()
-        _count_dropped(s, f"{base}/dropped", batch_id, late)
-        ok = b.where(~too_late()).withColumn("amount", extend(unit_price()))
-        _upsert_lines(s, f"{base}/lines", ok.select(*cols), cols)
+        late = b.where(too_late()).agg(F.lit(batch_id).cast("long").alias("batch_id"),
+                                       F.count(F.lit(1)).alias("dropped"))
+        _append(late, f"{base}/dropped")
+        _append(b.where(~too_late()).select(
+            "transaction_id", "sold_at", "loaded_at", extend(unit_price()).alias("amount")), f"{base}/lines")
         b.unpersist()
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    lines = _result(spark, f"{base}/lines")
+    records = _stored(spark, f"{base}/lines", LINE_AMOUNTS)
+    lines = latest_per_key(records, "transaction_id", "loaded_at")
     return lines.groupBy(F.to_date("sold_at").alias("sale_date")).agg(
         F.sum("amount").cast(TOTAL).alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
 def dropped_records(spark: SparkSession, base: str) -> int:
-    t = _table(spark, f"{base}/dropped")
-    return 0 if t is None else (t.agg(F.sum("dropped")).first()[0] or 0)
+    """Number of records that came too late, over all batches."""
+    batches = _stored(spark, f"{base}/dropped", "batch_id long, dropped long").distinct()
+    return batches.agg(F.sum("dropped")).first()[0] or 0
 
 
 def store_hourly_orders(spark: SparkSession, src: str, base: str, checkpoint: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Distinct orders and lines per store and clock hour of the sale.
 
-    Each batch adds its (store, hour, order, line) keys to a distinct key
-    table; counting happens over that table, so a record seen twice, or a
-    replayed batch, is counted once.
+    Each batch adds its (store, hour, order, line) keys to a table; distinct
+    ones are counted over that table, so a record seen twice, or a replayed
+    batch, counts once.
     """
-    keys = ["store_id", "window_start", "order_id", "transaction_id"]
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        k = (batch.where(~too_late())
-             .select("store_id", _clock_hour("sold_at").alias("window_start"),
-                     "order_id", "transaction_id").distinct())
-        current = _table(s, base)
-        rows = k if current is None else current.unionByName(k)
-        write_version(rows.distinct(), base)
+        _append(batch.where(~too_late()).select(
+            "store_id", _clock_hour("sold_at").alias("window_start"), "order_id", "transaction_id").distinct(), base)
 
     _run(_read(spark, src, ORDER_LINES, files_per_batch), checkpoint, apply)
-    t = _result(spark, base)
-    return t.groupBy("store_id", "window_start").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("transaction_id").alias("lines")).select(*keys[:2], "orders", "lines")
+    keys = "store_id long, window_start timestamp_ntz, order_id string, transaction_id long"
+    return _stored(spark, base, keys).groupBy("store_id", "window_start").agg(
+        F.count_distinct("order_id").alias("orders"), F.count_distinct("transaction_id").alias("lines"))
 
 
 # ------------------------------------------------------------ stock counts
@@ -172,24 +156,21 @@ def low_stock_alerts(spark: SparkSession, src: str, stores: DataFrame, base: str
                      checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Alert once on every distinct count at or below its reorder point.
 
-    New alerts are the batch's qualifying rows not already alerted (an
-    anti-join against the alert table), so a replayed batch adds nothing.
+    New alerts are the batch's qualifying rows that the alert table doesn't
+    hold yet, so a replayed batch adds nothing.
     """
-    cols = [f.name for f in STOCK_SNAPSHOTS.fields]
     shops = stores.select("store_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         low = (batch.where(F.coalesce(F.col("stock_on_hand") <= F.col("reorder_point"), F.lit(False)))
-               .join(F.broadcast(shops), "store_id", "left_semi").select(*cols).distinct())
-        current = _table(s, base)
-        fresh = low if current is None else low.exceptAll(current.select(*cols))
-        rows = fresh if current is None else current.select(*cols).unionByName(fresh)
-        write_version(rows, base)
+               .join(shops, "store_id", "left_semi").select(*STOCK_SNAPSHOTS.names).distinct())
+        if is_folder(batch.sparkSession, base):
+            low = low.subtract(_stored(batch.sparkSession, base, STOCK_SNAPSHOTS))
+        _append(low, base)
 
     _run(_read(spark, src, STOCK_SNAPSHOTS, files_per_batch), checkpoint, apply)
-    return _result(spark, base).select("snapshot_date", "store_id", "sku", "stock_on_hand",
-                                      "reorder_point")
+    return _stored(spark, base, STOCK_SNAPSHOTS).select(
+        "snapshot_date", "store_id", "sku", "stock_on_hand", "reorder_point")
 
 
 # ------------------------------------------------- jobs over a tables folder

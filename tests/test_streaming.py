@@ -1,5 +1,6 @@
 """Streaming jobs: restart from saved progress without loss or doubles."""
 
+import glob
 import os
 import tempfile
 
@@ -48,8 +49,10 @@ def test_daily_revenue_counts_late_records_once(spark, sf001):
     base, ckpt = f"{work}/table", f"{work}/checkpoint"
     _write(parts[:5])
     feeds.daily_revenue(spark, src, base, ckpt, files_per_batch=2)
+    stored = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{base}/*/part-*")}
     _write(parts[5:])
     out = feeds.daily_revenue(spark, src, base, ckpt, files_per_batch=2)
+    assert stored and all(os.stat(f).st_mtime_ns == t for f, t in stored.items())  # later batches only add
     assert not compare(out, duck(sf001), sales_sql.STREAM_DAILY_REVENUE_SQL)
     late = duck(sf001).sql(
         "SELECT count(*) FROM order_lines WHERE loaded_at - sold_at > INTERVAL 7 DAY").fetchall()[0][0]
