@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.common import free_name, landed, read_documents
+from hemline.llm.near_duplicates import near_duplicate_groups
 
-MAX_PAGE_RATIO = 0.05
+MAX_PAGE_RATIO = 0.01
 MIN_PAGES = 5
 
 
@@ -20,17 +21,21 @@ def site_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "s
                      max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the keys of lines on more than ``max_ratio`` of its pages.
 
-    Exact copies of a page count as one page, and a line must stand on at
+    Near copies of a page count as one page, here and in the host's total, so
+    what they have in common isn't taken for a frame. A line must stand on at
     least ``min_pages`` pages. A host's list can't exceed its mean number of
     lines per page divided by the ratio, however many pages it has.
     """
     pages = docs.where(F.col(host_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text"))
-    totals = pages.groupBy("host").agg(F.countDistinct("page").alias("total"))
+    groups = near_duplicate_groups(pages.select("page", "text").dropDuplicates(["page"]), "page").select(
+        F.col("doc_id").alias("page"), F.col("component_id").alias("original"))
     keys = F.array_distinct(F.transform(
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S")), line_key))
-    lines = (pages.select("host", "page", F.explode(keys).alias("line"))
-             .groupBy("host", "line").agg(F.countDistinct("page").alias("pages"))
+    framed = landed(pages.select("host", "page", keys.alias("lines")).distinct().join(groups, "page"), "page_lines")
+    totals = framed.groupBy("host").agg(F.countDistinct("original").alias("total"))
+    lines = (framed.select("host", "original", F.explode("lines").alias("line"))
+             .groupBy("host", "line").agg(F.countDistinct("original").alias("pages"))
              .where(F.col("pages") >= min_pages))
     return (lines.join(totals, "host").where(F.col("pages") > max_ratio * F.col("total"))
             .groupBy("host").agg(F.collect_set("line").alias("lines")))

@@ -116,6 +116,17 @@ def test_site_lines_go_and_content_stays(spark):
     assert boilerplate.without_boilerplate(documents(spark, texts, None)).where("text like 'Home%'").count() == 23
 
 
+def test_frames_of_few_pages_go_and_content_of_near_copies_stays(spark):
+    texts = [prose(i, 40) for i in range(400)]
+    for header, n in (("Home | News", 5), ("Home | Sport", 12), ("Home | Travel", 19)):  # 1 to 5 % of the pages
+        at = texts.index(next(t for t in texts if "\n" not in t))
+        texts[at:at + n] = [f"{header}\n{t}" for t in texts[at:at + n]]
+    texts += [f"{prose(900, 60)}\n{prose(901, 60)}\nPrinted {i} times" for i in range(30)]
+    got = boilerplate.without_boilerplate(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        i: t.split("\n")[1] if t.startswith("Home") else t for i, t in enumerate(texts)}
+
+
 def test_hidden_insults_and_exceptions():
     automaton = toxicity.ToxicityModel().automaton()
     assert toxicity.density("you 1d10t", automaton) > 0
