@@ -1,10 +1,12 @@
 """Find licence notices in text, paragraph by paragraph.
 
-A logistic regression on word n-grams names the licence family. It is trained
-on the standard wording of each family, alone and inside other prose, against
-paragraphs of the corpus itself, which stand for everything unknown. A
-prediction counts if it is surer than the model ever is about unknown text and
-if the paragraph really holds the wording of one of the family's notices.
+A logistic regression on word n-grams names the licence family. It reads a
+paragraph in short overlapping passages, so that a notice counts as much in a
+long paragraph as in a short one. It is trained on the standard wording of each
+family, alone and inside other prose, against passages of the corpus itself,
+which stand for everything unknown. A prediction counts if it is surer than the
+model ever is about unknown text and if the passage really holds the wording of
+one of the family's notices.
 """
 
 from __future__ import annotations
@@ -68,7 +70,8 @@ MENTIONS = (
 SIGNAL = r"(?i)licen[cs]|copyright|rights? reserved|permi(ssion|tted)|redistribut|public domain|creative commons"
 
 BACKGROUND_LINES = 2000  # paragraphs of the corpus that stand for unknown text, at most
-BACKGROUND_CHARS = 2000
+PASSAGE_WORDS = 60
+PASSAGE_STEP = 20  # a notice of up to PASSAGE_WORDS - PASSAGE_STEP words is whole in some passage
 FEATURES = 1 << 13
 MIN_SIMILARITY = 0.7
 
@@ -84,6 +87,16 @@ def ngrams(words: Column, length: int) -> Column:
     return F.transform(starts, lambda i: F.array_join(F.slice(words, i, length), " "))
 
 
+def passages(text: Column) -> Column:
+    """The text in overlapping passages, which keep its spelling and punctuation."""
+    def cut(words: Column) -> Column:
+        last = F.greatest(F.size(words) - PASSAGE_WORDS + PASSAGE_STEP, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(PASSAGE_STEP)),
+                           lambda i: F.array_join(F.slice(words, i, PASSAGE_WORDS), ""))
+
+    return let(F.split(text, r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"), cut)
+
+
 def with_grams(rows: DataFrame) -> DataFrame:
     grams = let(paragraph_words(F.col("text")), lambda w: F.concat(w, ngrams(w, 2), ngrams(w, 3)))
     return rows.withColumn("grams", grams)
@@ -102,7 +115,7 @@ def fit_licences(spark: SparkSession, paragraphs: DataFrame) -> tuple[PipelineMo
     be of a licence where there is none.
     """
     lines = paragraphs.where(~F.col("text").rlike(SIGNAL)).select(
-        F.substring("text", 1, BACKGROUND_CHARS).alias("text")).limit(BACKGROUND_LINES)
+        F.element_at(passages(F.col("text")), 1).alias("text")).limit(BACKGROUND_LINES)
     background = landed(lines.withColumn("n", F.row_number().over(Window.orderBy("text"))), "licence_background")
     families = [*NOTICES, UNKNOWN]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
@@ -127,12 +140,13 @@ def fit_licences(spark: SparkSession, paragraphs: DataFrame) -> tuple[PipelineMo
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph that may hold a notice, with its licence family.
+    """One row per licence family in a paragraph, with the passage that shows it best.
 
     ``paragraph`` counts the text's lines from 0. ``similarity`` is the largest
-    share of a notice's word pairs that the paragraph has, among the notices of
-    the predicted family. The family is "unknown" unless model and wording
-    agree. Null and empty texts have no paragraphs.
+    share of a notice's word pairs that the passage has, among the notices of
+    the predicted family. The family counts if model and wording agree. A
+    paragraph that may hold a notice but has no such passage is one row with
+    the family "unknown". Null and empty texts have no paragraphs.
     """
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
@@ -140,13 +154,15 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.length("text") > 0)
     model, families, believed = fit_licences(spark, every)
 
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("paragraph"), x.alias("text")))
-    signalled = own.where(F.col("text").rlike(SIGNAL)).select("doc_id", F.inline(
-        F.filter(lines, lambda x: x["text"].rlike(SIGNAL))))
-    scored = model.transform(with_grams(signalled)).withColumn("chances", vector_to_array("probability"))
+    signalled = own.where(F.col("text").rlike(SIGNAL)).withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(
+        F.col("text").rlike(SIGNAL))
+    read = signalled.select("row", "doc_id", "paragraph", F.explode(passages(F.col("text"))).alias("text")).where(
+        F.col("text").rlike(SIGNAL))
+    scored = model.transform(with_grams(read)).withColumn("chances", vector_to_array("probability"))
     scored = scored.select(
-        "doc_id", "paragraph", "text", F.element_at(F.array(*map(F.lit, families)),
-                                                    F.col("prediction").cast("int") + 1).alias("guess"),
+        "row", "doc_id", "paragraph", "text", F.element_at(F.array(*map(F.lit, families)),
+                                                           F.col("prediction").cast("int") + 1).alias("guess"),
         F.array_max("chances").alias("probability"))
 
     wording = notices(spark).select("family", ngrams(paragraph_words(F.col("text")), 2).alias("pairs"))
@@ -157,8 +173,13 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged = scored.join(F.broadcast(wording), scored["guess"] == wording["family"], "left").withColumn(
         "similarity", F.coalesce(similarity, F.lit(0.0)))
     agreed = (F.col("probability") >= believed) & (F.col("similarity") >= MIN_SIMILARITY)
-    return judged.select("doc_id", "paragraph", F.when(agreed, F.col("guess")).otherwise(UNKNOWN).alias("family"),
-                         "guess", "probability", "similarity", "text")
+    best = judged.groupBy("row", "doc_id", "paragraph",
+                          F.when(agreed, F.col("guess")).otherwise(UNKNOWN).alias("family")).agg(
+        F.max(F.struct("probability", "similarity", "guess", "text")).alias("best"))
+    found = best.groupBy("row", "doc_id", "paragraph").agg(F.collect_list(F.struct("family", "best")).alias("all"))
+    known = F.filter("all", lambda x: x["family"] != UNKNOWN)
+    return found.select("doc_id", "paragraph", F.inline(F.when(F.size(known) > 0, known).otherwise(F.col("all")))).select(
+        "doc_id", "paragraph", "family", "best.guess", "best.probability", "best.similarity", "best.text")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

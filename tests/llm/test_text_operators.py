@@ -164,6 +164,14 @@ def test_licence_families(spark):
     assert got == {46: "MIT", 47: "Apache-2.0", 48: "unknown"}
 
 
+def test_licences_in_long_paragraphs(spark):
+    wordings = [(family, text) for family, texts in licences.NOTICES.items() for text in texts]
+    texts = [f"{prose(i, 2000 + 7 * i)} {text} {prose(i + 100, 2000)}" for i, (_, text) in enumerate(wordings)]
+    texts += [prose(i + 200, 300) for i in range(60)]
+    got = licences.licence_notices(documents(spark, texts)).select("doc_id", "family").collect()
+    assert sorted(map(tuple, got)) == [(i, family) for i, (family, _) in enumerate(wordings)]
+
+
 def test_a_new_shard_takes_its_share_and_little_else_moves(spark):
     records = sharding.sized_records(documents(spark, [*ODD[:5], *(prose(i, 50) for i in range(600))]), slots=256)
     totals = sharding.slot_totals(records, 256)
