@@ -23,39 +23,52 @@ from hemline.llm.common import landed, let, read_documents, words_of
 
 UNKNOWN = "unknown"
 
-# The usual wording of licence notices, by family.
+# The usual wording of licence notices, titles and tags, by family.
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "MIT License", "SPDX-License-Identifier: MIT", "Licensed under the MIT license."),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the "
-        "License at apache.org/licenses/LICENSE-2.0"),
+        "License at apache.org/licenses/LICENSE-2.0",
+        "Apache License", "SPDX-License-Identifier: Apache-2.0", "Released under the Apache 2.0 license."),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "GNU General Public License", "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only", "Licensed under the GPL."),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License.",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1-only", "Licensed under the LGPL."),
     "BSD": (
         "Released under the BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "BSD 3-Clause License", "BSD 2-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause", "Licensed under the BSD license."),
     "MPL-2.0": (
         "subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0."),
+        "Licensed under the Mozilla Public License 2.0.",
+        "Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Creative Commons Attribution 4.0 International", "SPDX-License-Identifier: CC-BY-4.0"),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Creative Commons Attribution-ShareAlike 4.0 International", "SPDX-License-Identifier: CC-BY-SA-4.0"),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0.",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Creative Commons Attribution-NonCommercial 4.0 International", "SPDX-License-Identifier: CC-BY-NC-4.0"),
     "CC0": (
         "dedicated to the public domain under CC0 1.0.",
-        "To the extent possible under law, the author has waived all copyright and related rights"),
+        "To the extent possible under law, the author has waived all copyright and related rights",
+        "Creative Commons CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
     "all-rights-reserved": (
         "All rights reserved.",
         "No part of this publication may be reproduced without prior written permission."),
@@ -67,8 +80,9 @@ MENTIONS = (
     "You need a fishing license and written permission of the owner.", "Table reserved under the name Apache.")
 
 # Every notice has one of these words; other paragraphs need no scoring.
-SIGNAL = r"(?i)licen[cs]|copyright|rights? reserved|permi(ssion|tted)|redistribut|public domain|creative commons"
+SIGNAL = r"(?i)licen[cs]|copyright|rights?\W+reserved|permi(ssion|tted)|redistribut|public\W+domain|creative\W+commons"
 
+BLANK_LINES = r"\n(?:[ \t\r\f\x0B]*\n)+"
 BACKGROUND_LINES = 2000  # paragraphs of the corpus that stand for unknown text, at most
 PASSAGE_WORDS = 60
 PASSAGE_STEP = 20  # a notice of up to PASSAGE_WORDS - PASSAGE_STEP words is whole in some passage
@@ -142,7 +156,9 @@ def fit_licences(spark: SparkSession, paragraphs: DataFrame) -> tuple[PipelineMo
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per licence family in a paragraph, with the passage that shows it best.
 
-    ``paragraph`` counts the text's lines from 0. ``similarity`` is the largest
+    ``paragraph`` counts the text's paragraphs from 0; blank lines part them. A
+    notice may run over several lines of its paragraph; each line is also read
+    alone, so that short notices below each other stay apart. ``similarity`` is the largest
     share of a notice's word pairs that the passage has, among the notices of
     the predicted family. The family counts if model and wording agree. A
     paragraph that may hold a notice but has no such passage is one row with
@@ -150,13 +166,15 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    every = own.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(
+    every = own.select(F.explode(F.split("text", "\n")).alias("text")).where(
         F.length("text") > 0)
     model, families, believed = fit_licences(spark, every)
 
     signalled = own.where(F.col("text").rlike(SIGNAL)).withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(
+        "row", "doc_id", F.posexplode(F.split("text", BLANK_LINES)).alias("paragraph", "text")).where(
         F.col("text").rlike(SIGNAL))
+    whole_and_lines = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
+    signalled = signalled.withColumn("text", F.explode(whole_and_lines)).where(F.col("text").rlike(SIGNAL))
     read = signalled.select("row", "doc_id", "paragraph", F.explode(passages(F.col("text"))).alias("text")).where(
         F.col("text").rlike(SIGNAL))
     scored = model.transform(with_grams(read)).withColumn("chances", vector_to_array("probability"))

@@ -172,6 +172,21 @@ def test_licences_in_long_paragraphs(spark):
     assert sorted(map(tuple, got)) == [(i, family) for i, (family, _) in enumerate(wordings)]
 
 
+def test_wrapped_and_short_licences(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\n"
+              "it under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation.")
+    cases = [(header.format(""), {"GPL"}), (header.format("Lesser "), {"LGPL"}),
+             (" * " + header.format("").replace("\n", "\n * "), {"GPL"}),
+             ("MIT License\n\nCopyright (c) 2020 Ann", {"MIT", "unknown"}), ("# SPDX-License-Identifier: MIT", {"MIT"}),
+             ("// SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}), ("BSD 3-Clause License", {"BSD"}),
+             ("Released under the MIT License.\nLicensed under CC BY 4.0.", {"MIT", "CC-BY"}),
+             ("She renewed her driving\nlicence in the rain.", {"unknown"})]
+    texts = [f"{prose(i, 30)}\n{text}\n{prose(i + 50, 30)}" for i, (text, _) in enumerate(cases)]
+    got = licences.licence_notices(documents(spark, texts + [prose(i + 200, 60) for i in range(60)]))
+    found = {r.doc_id: set(r.f) for r in got.groupBy("doc_id").agg(F.collect_set("family").alias("f")).collect()}
+    assert found == {i: want for i, (_, want) in enumerate(cases)}
+
+
 def test_a_new_shard_takes_its_share_and_little_else_moves(spark):
     records = sharding.sized_records(documents(spark, [*ODD[:5], *(prose(i, 50) for i in range(600))]), slots=256)
     totals = sharding.slot_totals(records, 256)
