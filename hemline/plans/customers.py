@@ -17,7 +17,7 @@ from hemline.functions.money import ratio
 from hemline.operators.numbering import number_rows
 from hemline.operators.quantiles import exact_quantiles
 from hemline.plans.catalog import warehouse_path
-from hemline.plans.common import star_lines
+from hemline.plans.common import current_customers, star_lines
 from hemline.schemas import TOTAL
 from hemline.sources.tables import write_version
 
@@ -163,6 +163,36 @@ def segment_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("aov", ratio(F.col("revenue"), F.col("orders")))
 
 
+def customer_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per known or buying customer: profile, segment, spend and favourites.
+
+    The lines are first reduced to one row per order and category group, which
+    is all that the segments and the totals need. Customers without a profile
+    or without sales keep nulls there.
+    """
+    orders = (star_lines(spark, tables_dir)
+              .groupBy("customer_id", "order_id", "sale_date", "category_group")
+              .agg(F.sum("total_amount").alias("total_amount"), F.sum("profit").alias("profit"),
+                   F.sum(F.col("quantity").cast("long")).alias("units")).checkpoint(eager=True))
+    groups = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "category_group").agg(
+        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"), F.sum("units").alias("units"))
+    spend = groups.groupBy("customer_id").agg(
+        F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("profit").cast(TOTAL).alias("profit"),
+        F.sum("units").alias("units"),
+        F.min(F.struct((-F.col("revenue")).alias("least"), "category_group"))["category_group"].alias("favourite_group"))
+    dates = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.max("sale_date").alias("last_sale_date"))
+    segment = rfm_segments(orders).select("customer_id", F.col("Customer_Segment").alias("segment"))
+    buyers = spend.join(dates, "customer_id").join(segment, "customer_id")
+    profiles = current_customers(spark, tables_dir).select("customer_id", "region", "join_date", "loyalty_score")
+    none = F.lit(0)
+    return profiles.join(buyers, "customer_id", "full_outer").select(
+        "customer_id", "region", "join_date", "loyalty_score", "segment",
+        F.coalesce("orders", none).alias("orders"), F.coalesce("revenue", none).cast(TOTAL).alias("revenue"),
+        F.coalesce("profit", none).cast(TOTAL).alias("profit"), F.coalesce("units", none).alias("units"),
+        ratio(F.col("revenue"), F.col("orders")).alias("aov"), "last_sale_date", "favourite_group")
+
+
 KEY_FACTORS = ["category_group", "brand", "store_type", "store_region", "customer_region",
                "gender", "payment_method"]
 

@@ -79,6 +79,21 @@ BRAND_FAMILIES = StructType([
     StructField("parent_name", StringType()),
 ])
 
+RETURNS = StructType([
+    StructField("return_id", LongType()),
+    StructField("transaction_id", LongType()),
+    StructField("returned_at", TimestampNTZType()),
+    StructField("quantity", IntegerType()),
+    StructField("refund", MONEY),
+    StructField("reason", StringType()),
+])
+
+PURCHASE_PRICES = StructType([
+    StructField("sku", StringType()),
+    StructField("valid_from", DateType()),
+    StructField("unit_cost", MONEY),
+])
+
 TABLES = {
     "catalog_scrape": CATALOG_SCRAPE,
     "order_lines": ORDER_LINES,
@@ -86,4 +101,6 @@ TABLES = {
     "shoppers": SHOPPERS,
     "stores": STORES,
     "brand_families": BRAND_FAMILIES,
+    "returns": RETURNS,
+    "purchase_prices": PURCHASE_PRICES,
 }

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["catalog_scrape", "order_lines", "stock_snapshots", "shoppers", "stores",
-          "brand_families"]
+          "brand_families", "returns", "purchase_prices"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

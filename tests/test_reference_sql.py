@@ -3,8 +3,8 @@
 import pytest
 
 from hemline.plans import (catalog, catalog_sql, customers, customers_sql, features, inventory,
-                           inventory_sql, loads, product_reports, product_reports_sql, quality,
-                           quality_sql, sales, sales_history, sales_history_sql, sales_sql, stats)
+                           inventory_sql, loads, margins, margins_sql, product_reports, product_reports_sql,
+                           quality, quality_sql, reorder, sales, sales_history, sales_history_sql, sales_sql, stats)
 from hemline.streaming import feeds
 from tests.compare import compare, duck
 
@@ -102,6 +102,11 @@ CASES = [
     (product_reports.category_leaders, product_reports_sql.CATEGORY_LEADERS_SQL),
     (product_reports.brand_slicer_totals, product_reports_sql.BRAND_SLICER_TOTALS_SQL),
     (product_reports.best_seller_stockouts, product_reports_sql.BEST_SELLER_STOCKOUTS_SQL),
+    (margins.store_kpis_monthly, margins_sql.STORE_KPIS_MONTHLY_SQL),
+    (margins.discount_effect, margins_sql.DISCOUNT_EFFECT_SQL),
+    (margins.net_revenue, margins_sql.NET_REVENUE_SQL),
+    (margins.stock_value, margins_sql.STOCK_VALUE_SQL),
+    (reorder.reorder_plan, margins_sql.REORDER_PLAN_SQL),
     (quality.table_volumes, quality_sql.TABLE_VOLUMES_SQL),
     (quality.orphan_keys, quality_sql.ORPHAN_KEYS_SQL),
     (quality.key_violations, quality_sql.KEY_VIOLATIONS_SQL),

@@ -32,7 +32,7 @@ def write(spark, **tables) -> str:
     """Write the given tables (name=rows) into a fresh folder; others empty."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     defaults = {"stores": STORES, "brand_families": [], "shoppers": [], "stock_snapshots": [],
-                "catalog_scrape": [], "order_lines": []}
+                "catalog_scrape": [], "order_lines": [], "returns": [], "purchase_prices": []}
     defaults.update(tables)
     for name, rows in defaults.items():
         spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.parquet(
