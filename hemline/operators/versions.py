@@ -1,10 +1,10 @@
 """Choosing one record per key: the latest version, or the first seen.
 
 Both aggregate with a partial (map-side) step, so each key's records are
-reduced before the shuffle and no key's group is ever gathered whole. Every
-column is an aggregate of its own: Catalyst then drops the ones that a report
-doesn't use, down to the Parquet scan. All of them compare the same version
-in the same order, so a row's values always come from one record.
+reduced before the shuffle and no key's group is ever gathered whole. A record
+travels as one struct, which costs a single comparison per row however many
+columns it has; callers select the columns they need first, so that the scan
+reads no others.
 """
 
 from __future__ import annotations
@@ -33,4 +33,5 @@ def _one_per_key(df: DataFrame, key: str | list[str], order: str,
                  pick: Callable[[Column, Column], Column]) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[pick(F.col(c), F.col(order)).alias(c) for c in others])
+    record = pick(F.struct(*others), F.col(order)).alias("_record")
+    return df.groupBy(*keys).agg(record).select(*keys, "_record.*").select(*df.columns)

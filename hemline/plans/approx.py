@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = valid_lines(spark, tables_dir)
+    lines = valid_lines(spark, tables_dir, "sold_at", "customer_id")
     return lines.groupBy(F.date_format("sold_at", "yyyy-MM").alias("year_month")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers"))
 
@@ -38,7 +38,7 @@ def approx_top_skus(spark: SparkSession, tables_dir: str, share: float = 0.01) -
     number per sku, so it is computed exactly; the hot sku that carries a
     large part of all lines is reduced within each task before the shuffle.
     """
-    lines = valid_lines(spark, tables_dir).select("sku", F.col("quantity").cast("long").alias("q"))
+    lines = valid_lines(spark, tables_dir, "sku", "quantity").select("sku", F.col("quantity").cast("long").alias("q"))
     per = lines.groupBy("sku").agg(F.sum("q").alias("units")).checkpoint(eager=True)
     total = per.agg(F.sum("units").alias("u")).first()["u"] or 0
     return per.where(F.col("units") >= F.lit(share * total)).select("sku", "units")

@@ -8,7 +8,6 @@ operator, never a single-task window.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from hemline.functions.money import ratio
 from hemline.operators.numbering import number_rows
 from hemline.operators.quantiles import exact_quantiles
 from hemline.schemas import CATALOG_SCRAPE
-from hemline.session import work_path
+from hemline.session import warehouse_path
 from hemline.sources.tables import (
     commit_version,
     count_rows,
@@ -36,12 +35,6 @@ from hemline.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def warehouse_path(spark: SparkSession, tables_dir: str, name: str, *more: str) -> str:
-    """Where a job over ``tables_dir`` keeps its output table ``name``."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return work_path(spark, "warehouse", tag, name, *more)
-
-
 def scrape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_scrape")
 

@@ -1,29 +1,40 @@
 """Shared inputs of the reports: valid order lines, products and the star.
 
 Dimension-side work (brand words, category families, short names) is done
-once per product before joining, never once per sales line.
+once per product before joining, never once per sales line. The star itself is
+computed once for a state of its input tables and stored by month of sale;
+reports read it with a plain scan of the months and columns they need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions import text
 from hemline.functions.literals import parse_images
 from hemline.functions.money import line_economics
 from hemline.operators.versions import first_per_key, latest_per_key
-from hemline.sources.tables import read_table
+from hemline.session import warehouse_path
+from hemline.sources.tables import current_path, read_table, table_path, table_state, write_version
+
+STAR_INPUTS = ["order_lines", "catalog_scrape", "stores"]
+STAR_PARTITION = "sale_month"
 
 
-def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Order lines, one record per transaction_id: the latest loaded_at.
 
     Exact re-deliveries collapse, and a corrected record that arrives later
-    replaces the earlier one.
+    replaces the earlier one. Only ``cols`` (default: all) are read beside these two.
     """
-    return latest_per_key(read_table(spark, tables_dir, "order_lines"),
-                          "transaction_id", "loaded_at")
+    records = read_table(spark, tables_dir, "order_lines")
+    if cols:
+        records = records.select("transaction_id", "loaded_at", *cols)
+    return latest_per_key(records, "transaction_id", "loaded_at")
 
 
 def catalog_products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -51,26 +62,17 @@ def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "customer_id", "updated_at")
 
 
-def star_products(spark: SparkSession, tables_dir: str, brands: bool = False,
-                  images: bool = False) -> DataFrame:
+def star_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorised products keyed by sku, with per-product derived labels."""
-    extra = ["images"] if images else []
-    prods = (catalog_products(spark, tables_dir, "name", "category", *extra)
+    prods = (catalog_products(spark, tables_dir, "name", "category")
              .where(F.col("category").isNotNull())
-             .select("sku", F.col("name").alias("product_name"), "category", *extra, "id_raw"))
-    if images:
-        # Parsed once per product, before the join, not once per sales line.
-        items = parse_images("images").getField("items")
-        prods = prods.withColumn("num_images", F.coalesce(F.size(items), F.lit(0))).drop("images")
-    prods = prods.withColumn("category_group", text.category_group("category"))
-    if brands:
-        prods = (prods.withColumn("brand", text.brand_from_name("product_name"))
-                 .withColumn("short_brand", text.short_brand("brand")))
-    return prods
+             .select("sku", F.col("name").alias("product_name"), "category"))
+    return (prods.withColumn("category_group", text.category_group("category"))
+            .withColumn("brand", text.brand_from_name("product_name"))
+            .withColumn("short_brand", text.short_brand("brand")))
 
 
-def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
-               customers: bool = False, images: bool = False) -> DataFrame:
+def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced sales lines joined to store and product.
 
     Lines whose store is unknown or whose sku has no categorised product
@@ -80,8 +82,46 @@ def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
     """
     lines = valid_lines(spark, tables_dir)
     lines = (lines.join(F.broadcast(stores(spark, tables_dir)), "store_id")
-             .join(star_products(spark, tables_dir, brands, images), "sku"))
-    lines = line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
+             .join(star_products(spark, tables_dir), "sku"))
+    return (line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
+            .withColumn(STAR_PARTITION, F.date_format("sold_at", "yyyy-MM")))
+
+
+def stored_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star of the tables as they are now, from storage if it is there.
+
+    The stored table is named after the files of its three inputs, so a new or
+    changed file leads to a new star and an old one is never read by mistake.
+    """
+    state = "|".join(table_state(spark, table_path(tables_dir, name)) for name in STAR_INPUTS)
+    base = warehouse_path(spark, tables_dir, "sales_star", hashlib.sha1(state.encode()).hexdigest()[:16])
+    path = current_path(spark, base)
+    star = build_star(spark, tables_dir)
+    if path is None:
+        path = write_version(star, base, partition_by=[STAR_PARTITION])
+    return spark.read.schema(star.schema).parquet(path)
+
+
+def in_dates(start: dt.date, end: dt.date) -> Column:
+    """Whether a star line was sold between two dates, both included.
+
+    The month is compared as well, which spares reading the other months.
+    """
+    return (F.col("sale_date").between(F.lit(start), F.lit(end))
+            & F.col(STAR_PARTITION).between(f"{start:%Y-%m}", f"{end:%Y-%m}"))
+
+
+def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
+               customers: bool = False, images: bool = False) -> DataFrame:
+    """The star's lines, on demand with brands, the customer's profile and image counts."""
+    lines = stored_star(spark, tables_dir)
+    if not brands:
+        lines = lines.drop("brand", "short_brand")
+    if images:
+        # Parsed once per product, before the join, not once per sales line.
+        items = parse_images("images").getField("items")
+        lines = lines.join(catalog_products(spark, tables_dir, "images").select(
+            "sku", F.coalesce(F.size(items), F.lit(0)).alias("num_images")), "sku")
     if customers:
         cust = current_customers(spark, tables_dir).select(
             "customer_id", F.col("region").alias("customer_region"), "join_date", "gender")

@@ -25,20 +25,29 @@ def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stock_snapshots").distinct()
 
 
-def stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct counts whose store and sku are both known."""
+def known_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count records whose store and sku are both known, exact repeats included."""
     skus = (read_table(spark, tables_dir, "catalog_scrape")
             .where(F.col("sku").isNotNull()).select("sku"))
     shops = stores(spark, tables_dir).select("store_id")
-    return (distinct_counts(spark, tables_dir)
+    return (read_table(spark, tables_dir, "stock_snapshots")
             .join(F.broadcast(shops), "store_id", "left_semi")
             .join(skus, "sku", "left_semi"))
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """Rows at the greatest snapshot_date of ``rows`` (every row of it)."""
-    last = rows.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return rows.join(F.broadcast(last), "snapshot_date", "left_semi")
+def stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct counts whose store and sku are both known."""
+    return known_counts(spark, tables_dir).distinct()
+
+
+def latest_rows(counts: DataFrame) -> DataFrame:
+    """Distinct counts of the most recent snapshot date among ``counts``.
+
+    The date is found first. The scan then reads its rows alone, and only
+    these are compared for repeats.
+    """
+    last = counts.agg(F.max("snapshot_date")).first()[0]
+    return counts.where(F.col("snapshot_date") == F.lit(last).cast("date")).distinct()
 
 
 def is_low(stock="stock_on_hand", reorder="reorder_point"):
@@ -66,7 +75,7 @@ def latest_snapshot(spark: SparkSession, tables_dir: str, store: str = "All") ->
 
     With a store given, the latest date is taken after the store filter.
     """
-    rows = stock_rows(spark, tables_dir)
+    rows = known_counts(spark, tables_dir)
     if store != "All":
         shop = stores(spark, tables_dir).where(F.col("store_name") == store).select("store_id")
         rows = rows.join(F.broadcast(shop), "store_id", "left_semi")
@@ -75,7 +84,7 @@ def latest_snapshot(spark: SparkSession, tables_dir: str, store: str = "All") ->
 
 
 def low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = latest_rows(stock_rows(spark, tables_dir)).where(is_low())
+    rows = latest_rows(known_counts(spark, tables_dir)).where(is_low())
     shops = stores(spark, tables_dir).select("store_id", "store_name")
     out = _with_products(rows, spark, tables_dir).join(F.broadcast(shops), "store_id")
     return (out.select("store_id", "store_name", "sku", "product_name",
@@ -89,7 +98,7 @@ def stock_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = latest_rows(stock_rows(spark, tables_dir))
+    rows = latest_rows(known_counts(spark, tables_dir))
     return rows.agg(F.max("snapshot_date").alias("latest_date"),
                     F.sum(F.col("stock_on_hand").cast("long")).alias("total_stock"),
                     F.count_if(is_low()).alias("low_rows"))
@@ -143,7 +152,7 @@ def replenishment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     skus_below counts skus whose own sums fall below; days_since_restock
     runs from the latest delivery to the count date.
     """
-    rows = latest_rows(stock_rows(spark, tables_dir))
+    rows = latest_rows(known_counts(spark, tables_dir))
     per_sku = rows.groupBy("store_id", "sku").agg(
         F.sum(F.col("stock_on_hand").cast("long")).alias("s"),
         F.sum(F.col("reorder_point").cast("long")).alias("r"),
@@ -160,7 +169,7 @@ def replenishment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_stock_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = latest_rows(stock_rows(spark, tables_dir))
+    rows = latest_rows(known_counts(spark, tables_dir))
     shops = stores(spark, tables_dir).select("store_id", "store_name")
     out = (_with_products(rows, spark, tables_dir).join(F.broadcast(shops), "store_id")
            .withColumn("category_group", text.category_group("category")))
@@ -176,7 +185,8 @@ def sku_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the last.
     """
     shops = stores(spark, tables_dir).select("store_id")
-    lines = valid_lines(spark, tables_dir).join(F.broadcast(shops), "store_id", "left_semi")
+    lines = valid_lines(spark, tables_dir, "store_id", "sku", "sold_at", "quantity").join(
+        F.broadcast(shops), "store_id", "left_semi")
     span = lines.agg(F.min("sold_at").alias("a"), F.max("sold_at").alias("b")).select(
         (F.datediff(F.make_date(F.year("b"), F.lit(12), F.lit(31)),
                     F.make_date(F.year("a"), F.lit(1), F.lit(1))) + 1).alias("days")).first()
@@ -186,7 +196,7 @@ def sku_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stockout_risk(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Low latest-count rows whose sku sells fastest."""
-    low = latest_rows(stock_rows(spark, tables_dir)).where(is_low())
+    low = latest_rows(known_counts(spark, tables_dir)).where(is_low())
     v = sku_velocity(spark, tables_dir).select("sku", "velocity")
     rows = low.join(v, "sku", "left").withColumn("velocity", F.coalesce("velocity", F.lit(0.0)))
     order = [F.col("velocity").desc(), F.col("store_id").asc(), F.col("sku").asc(),

@@ -17,8 +17,8 @@ from hemline.functions.money import line_economics, ratio
 from hemline.operators.numbering import number_rows
 from hemline.plans.brands import master_and_aliases, raw_brands
 from hemline.plans.catalog import bucket, bucket_edges, first_products, priced
-from hemline.plans.common import catalog_products, star_lines, stores, valid_lines
-from hemline.plans.inventory import latest_rows, stock_rows
+from hemline.plans.common import catalog_products, in_dates, star_lines, stores, valid_lines
+from hemline.plans.inventory import known_counts, latest_rows, stock_rows
 from hemline.schemas import TOTAL
 
 
@@ -32,7 +32,8 @@ def sku_sales(lines: DataFrame) -> DataFrame:
 def store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced lines of known stores, whether or not the catalog has a category for them."""
     shops = stores(spark, tables_dir).select("store_id")
-    return line_economics(valid_lines(spark, tables_dir).join(shops, "store_id", "left_semi"))
+    lines = valid_lines(spark, tables_dir, "store_id", "sku", "quantity", "list_price", "discount", "margin")
+    return line_economics(lines.join(shops, "store_id", "left_semi"))
 
 
 def _or_zero(name: str, kind="long"):
@@ -45,7 +46,7 @@ def product_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = products.select(
         "sku", F.col("name").alias("product_name"), "category", F.col("price_num").alias("price"),
         F.get(parse_images("images").getField("items"), F.lit(0)).alias("image_url"))
-    stock = latest_rows(stock_rows(spark, tables_dir)).groupBy("sku").agg(
+    stock = latest_rows(known_counts(spark, tables_dir)).groupBy("sku").agg(
         F.sum(F.col("stock_on_hand").cast("long")).alias("stock"))
     return (products.join(sku_sales(store_sales(spark, tables_dir)), "sku", "left")
             .join(stock, "sku", "left")
@@ -100,7 +101,7 @@ def brand_slicer_totals(spark: SparkSession, tables_dir: str, start: dt.date = d
     products = priced(catalog_products(spark, tables_dir, "name", "price")).where(
         bucket("price_num", *edges) == price_bucket)
     products = products.select("sku", text.brand_from_name("name").alias("brand"))
-    sold = star_lines(spark, tables_dir).where(F.col("sale_date").between(start, end))
+    sold = star_lines(spark, tables_dir).where(in_dates(start, end))
     counted = stock_rows(spark, tables_dir).where(F.col("snapshot_date").between(start, end))
     sales = sku_sales(sold).select("sku", "lines", "revenue")
     stock = counted.groupBy("sku").agg(

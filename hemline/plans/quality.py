@@ -48,7 +48,7 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> int:
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = valid_lines(spark, tables_dir).select("sku", "store_id", "customer_id")
+    lines = valid_lines(spark, tables_dir, "sku", "store_id", "customer_id")
     stock = distinct_counts(spark, tables_dir).select("sku", "store_id")
     cat = read_table(spark, tables_dir, "catalog_scrape").select("sku")
     shops = read_table(spark, tables_dir, "stores").select("store_id")

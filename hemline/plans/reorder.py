@@ -40,7 +40,7 @@ def reorder_plan(spark: SparkSession, tables_dir: str, cover_days: int = COVER_D
     """
     counts = stock_rows(spark, tables_dir).groupBy("store_id", "sku", "snapshot_date").agg(
         F.min("stock_on_hand").alias("stock")).checkpoint(eager=True)
-    sales = valid_lines(spark, tables_dir).select(
+    sales = valid_lines(spark, tables_dir, "store_id", "sku", "sold_at", "quantity").select(
         "store_id", "sku", F.to_date("sold_at").alias("sale_date"), F.col("quantity").cast("long").alias("units"))
     last = sales_pace(counts, sales).groupBy("store_id", "sku").agg(
         F.max(F.struct("snapshot_date", "stock", "pace")).alias("last"), F.max("pace").alias("highest"))

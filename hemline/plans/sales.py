@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.money import ratio
 from hemline.operators.numbering import running_totals
-from hemline.plans.common import star_lines, stores, valid_lines
+from hemline.plans.common import in_dates, star_lines, stores, valid_lines
 from hemline.schemas import TOTAL
 from hemline.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def filter_sales_lines(star: DataFrame, start: dt.date, end: dt.date,
     The date of the sale is compared, so a sale late on the end date is
     kept. 'All' disables a filter.
     """
-    cond = F.to_date("sold_at").between(F.lit(start), F.lit(end))
+    cond = in_dates(start, end)
     if store != "All":
         cond = cond & (F.col("store_name") == store)
     if category != "All":
@@ -252,7 +252,7 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = valid_lines(spark, tables_dir)
+    lines = valid_lines(spark, tables_dir, "sold_at")
     return lines.select(
         "transaction_id", F.to_date("sold_at").alias("sale_date"),
         F.hour("sold_at").cast("int").alias("hour"),

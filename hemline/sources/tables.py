@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of a table's files: changes whenever the table does."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = fs.listFiles(root, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return ",".join(sorted(files))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a table as Parquet. By default a path that exists is an error."""

@@ -1,15 +1,17 @@
 """Plan invariants: no pair-everything joins, no row-at-a-time Python, and
 results that do not depend on how the data is partitioned."""
 
+import datetime as dt
 import inspect
-import os
 
 import pytest
 
-from hemline.plans import (approx, brands, catalog, customers, features, inventory, loads,
+from hemline.plans import (approx, brands, catalog, common, customers, features, inventory, loads,
                            quality, sales, stats)
 from hemline.streaming import feeds
+from hemline.schemas import TABLES
 from tests.compare import diff
+from tests.tiny import catalog_row, line, write
 
 MODULES = [approx, brands, catalog, customers, features, inventory, loads, quality, sales, stats,
            feeds]
@@ -29,12 +31,40 @@ def query_functions():
     return found
 
 
+def scans(report, capsys) -> list[str]:
+    """The plan's text for each table that a report reads."""
+    report.explain("formatted")
+    return [part.split("\n\n")[0] for part in capsys.readouterr().out.split("Scan parquet")[1:] if "ReadSchema" in part]
+
+
 def test_reports_read_only_the_columns_they_use(spark, sf0001, capsys):
-    sales.payment_mix(spark, sf0001).explain("formatted")
-    plan = capsys.readouterr().out
-    scan = next(s for s in plan.split("ReadSchema: struct<")[1:] if "transaction_id" in s.split(">")[0])
-    columns = {c.split(":")[0] for c in scan.split(">")[0].split(",")}
-    assert columns == {"transaction_id", "loaded_at", "order_id", "store_id", "sku", "payment_method"}
+    (scan,) = scans(sales.payment_mix(spark, sf0001), capsys)
+    columns = {c.split(":")[0] for c in scan.split("ReadSchema: struct<")[1].split(">")[0].split(",")}
+    assert columns == {"order_id", "payment_method"}
+
+
+def test_a_report_on_one_month_reads_one_month(spark, sf0001, capsys):
+    report = sales.filter_sales(spark, sf0001, dt.date(2025, 11, 3), dt.date(2025, 11, 20))
+    (scan,) = scans(report, capsys)
+    assert "PartitionFilters: [isnotnull(sale_month" in scan
+    months = {f.split("sale_month=")[1][:7] for f in sales.star_lines(spark, sf0001).where(
+        common.in_dates(dt.date(2025, 11, 3), dt.date(2025, 11, 20))).select("_metadata.file_path").distinct().toPandas()["file_path"]}
+    assert months == {"2025-11"}
+    # No join or record selection is left to do, so nothing is shuffled.
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_latest_count_is_compared_for_repeats(spark, sf0001, capsys):
+    inventory.latest_snapshot(spark, sf0001).explain("formatted")
+    assert "EqualTo(snapshot_date,2025-12-31)" in capsys.readouterr().out
+
+
+def test_a_changed_table_leads_to_a_new_star(spark):
+    folder = write(spark, catalog_scrape=[catalog_row(1, "A")], order_lines=[line(1, "o1", dt.datetime(2025, 1, 2))])
+    assert sales.sales_kpis(spark, folder).first()["lines"] == 1
+    more = spark.createDataFrame([line(2, "o2", dt.datetime(2025, 2, 2))], TABLES["order_lines"])
+    more.write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    assert sales.sales_kpis(spark, folder).first()["lines"] == 2
 
 
 def test_no_forbidden_operators(spark, sf0001):
