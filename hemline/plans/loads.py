@@ -73,30 +73,38 @@ def order_lines_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact(spark, path).select(*[c for c in FACT_COLUMNS if c != "loaded_at"])
 
 
-def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> None:
+def merge_order_lines(spark: SparkSession, base: str, batch: DataFrame) -> list[str]:
     """Upsert a batch of raw order-line records into the sales fact at ``base``.
 
     Per transaction_id the record with the latest loaded_at wins, whether it
-    is already in the table or in the batch; identical copies count once,
-    so merging the same batch twice changes nothing. The fact is versioned
-    per sale month: only the months the batch touches are read (partition
-    pruning) and written again as new versions, so the cost of a merge
-    follows the batch, not the size of the table.
+    is already in the table or in the batch. Records that the table already has,
+    or has a later version of, are dropped first; merging the same batch twice
+    therefore writes nothing the second time. The fact is versioned per sale
+    month: only the months that change are read whole and written again as new
+    versions, so the cost of a merge follows the batch, not the size of the
+    table. Returns these months.
     """
     incoming = price_records(batch).persist()
     table = read_partition_versions(spark, base, "sale_month")
     if table is None:
         write_partition_versions(incoming, base, "sale_month")
+        touched = [r[0] for r in incoming.select("sale_month").distinct().collect()]
         incoming.unpersist()
-        return
-    ids = incoming.select("transaction_id")
-    months_old = table.join(ids, "transaction_id", "left_semi").select("sale_month")
+        return sorted(touched)
+    stored = table.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
+        "transaction_id", F.col("loaded_at").alias("stored_at"), F.col("sale_month").alias("old_month"))
+    news = incoming.join(stored, "transaction_id", "left").where(
+        F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))).persist()
     # The touched months are a short list (one value per calendar month).
-    touched = [r[0] for r in incoming.select("sale_month").union(months_old).distinct().collect()]
-    hot = table.where(F.col("sale_month").isin(touched))
-    merged = latest_per_key(hot.unionByName(incoming.select(*hot.columns)), "transaction_id", "loaded_at")
-    write_partition_versions(merged.select(*hot.columns), base, "sale_month", rewritten=touched)
+    touched = sorted(r[0] for r in news.select(F.explode(F.array_compact(F.array("sale_month", "old_month"))))
+                     .distinct().collect())
+    if touched:
+        hot = table.where(F.col("sale_month").isin(touched))
+        merged = latest_per_key(hot.unionByName(news.select(*hot.columns)), "transaction_id", "loaded_at")
+        write_partition_versions(merged.select(*hot.columns), base, "sale_month", rewritten=touched)
+    news.unpersist()
     incoming.unpersist()
+    return touched
 
 
 def read_merged_fact(spark: SparkSession, base: str) -> DataFrame | None:

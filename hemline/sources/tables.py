@@ -109,6 +109,14 @@ def _versions(spark: SparkSession, base: str) -> list[str]:
     return sorted((n for n in names if VERSION_NAME.fullmatch(n)), reverse=True)
 
 
+def all_versions(spark: SparkSession, base: str) -> list[str]:
+    """Every finished version folder under ``base``, for tables whose versions add up."""
+    from hemline.session import path_exists
+
+    found = [f"{base.rstrip('/')}/{name}" for name in _versions(spark, base)]
+    return [path for path in found if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 def current_path(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
     """Newest finished version folder under ``base``, or None if none yet.
 
@@ -157,18 +165,25 @@ def write_partition_versions(df: DataFrame, base: str, partition: str,
     return version
 
 
-def read_partition_versions(spark: SparkSession, base: str, partition: str) -> DataFrame | None:
-    """The newest committed version of every partition under ``base``."""
+def partition_versions(spark: SparkSession, base: str, partition: str) -> dict[str, tuple[str, bool]]:
+    """Per ``partition`` value, its newest committed version and whether that has rows."""
     base = base.rstrip("/")
     committed = {n for n in _dirs(spark, f"{base}/_commits") if VERSION_NAME.fullmatch(n)}
-    paths = []
+    found = {}
     for part in _dirs(spark, base):
-        if not part.startswith(f"{partition}="):
-            continue
-        versions = sorted((v for v in _dirs(spark, f"{base}/{part}") if v in committed), reverse=True)
-        emptied = [v for v in _dirs(spark, f"{base}/_emptied/{part}") if v in committed]
-        if versions and versions[0] > max(emptied, default=""):
-            paths.append(f"{base}/{part}/{versions[0]}")
+        if part.startswith(f"{partition}="):
+            versions = max((v for v in _dirs(spark, f"{base}/{part}") if v in committed), default="")
+            emptied = max((v for v in _dirs(spark, f"{base}/_emptied/{part}") if v in committed), default="")
+            if versions or emptied:
+                found[part.split("=", 1)[1]] = (max(versions, emptied), versions > emptied)
+    return found
+
+
+def read_partition_versions(spark: SparkSession, base: str, partition: str) -> DataFrame | None:
+    """The newest committed version of every partition under ``base``."""
+    base = base.rstrip("/")
+    paths = [f"{base}/{partition}={value}/{version}"
+             for value, (version, has_rows) in partition_versions(spark, base, partition).items() if has_rows]
     if not paths:
         return None
     return spark.read.option("basePath", base).parquet(*paths).drop("v")
