@@ -18,21 +18,23 @@ def line_key(line: Column) -> Column:
 
 
 def site_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-                     max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+                     max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES,
+                     id_col: str = "doc_id") -> DataFrame:
     """Per host, the keys of lines on more than ``max_ratio`` of its pages.
 
     Near copies of a page count as one page, here and in the host's total, so
     what they have in common isn't taken for a frame. A line must stand on at
     least ``min_pages`` pages. A host's list can't exceed its mean number of
-    lines per page divided by the ratio, however many pages it has.
+    lines per page divided by the ratio, however many pages it has. Rows that
+    share an id count as one page, rows without one aren't counted.
     """
-    pages = docs.where(F.col(host_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text"))
-    groups = near_duplicate_groups(pages.select("page", "text").dropDuplicates(["page"]), "page").select(
-        F.col("doc_id").alias("page"), F.col("component_id").alias("original"))
+    pages = docs.where(F.col(host_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(host_col).alias("host"), F.col(id_col).alias("page"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(pages, "page").select(
+        F.col("doc_id").alias("page"), F.col("component_id").alias("original")).distinct()
     keys = F.array_distinct(F.transform(
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"\S")), line_key))
-    framed = landed(pages.select("host", "page", keys.alias("lines")).distinct().join(groups, "page"), "page_lines")
+    framed = landed(pages.select("host", "page", keys.alias("lines")).join(groups, "page"), "page_lines")
     totals = framed.groupBy("host").agg(F.countDistinct("original").alias("total"))
     lines = (framed.select("host", "original", F.explode("lines").alias("line"))
              .groupBy("host", "line").agg(F.countDistinct("original").alias("pages"))
