@@ -401,31 +401,47 @@ def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
         ratio(F.col("position"), F.col("_n")).alias("customer_share"))
 
 
+DRILL_DOWN = ["store_type", "store_region", "category_group", "brand"]
+
+
+def _branches(leaf: Column) -> Column:
+    """A leaf of the drill-down tree with all the branches it hangs on, from level 0 to its own."""
+    none = F.lit(None).cast("string")
+    return F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(leaf[d] if i < level else none).alias(d) for i, d in enumerate(DRILL_DOWN)])
+        for level in range(len(DRILL_DOWN) + 1)])
+
+
+def _members(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """How many different ``key`` values each branch has.
+
+    The leaves of one order or customer are few. They are gathered once, and each
+    branch above them then counts the key once, so no line is copied per level.
+    """
+    leaves = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*DRILL_DOWN)).alias("leaves"))
+    branches = F.array_distinct(F.flatten(F.transform("leaves", _branches)))
+    return leaves.select(F.explode(branches).alias("b")).groupBy("b").agg(F.count(F.lit(1)).alias(name))
+
+
 def revenue_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-down tree store type > store region > category group > brand.
 
-    One rollup computes every level; the grouping id, not null values,
-    tells the levels apart, so a null brand is not mistaken for a subtotal.
-    The exact distinct counts make Spark expand each line once per level
-    and distinct key before the shuffle; partial aggregation then reduces
-    every expanded copy to one row per group and key within each task.
+    The level, not null values, tells the branches apart, so a null brand is not
+    mistaken for a subtotal. Money and units are summed per leaf before they are
+    summed upwards; orders and customers are counted exactly at every level.
     """
     s = star_lines(spark, tables_dir, brands=True)
-    dims = ["store_type", "store_region", "category_group", "brand"]
-    g = s.rollup(*dims).agg(
-        F.grouping_id().alias("_gid"),
-        _sum_money("total_amount").alias("revenue"),
-        _sum_money("total_cost").alias("cost"),
-        _sum_money("profit").alias("profit"),
-        _orders().alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum(F.col("quantity").cast("long")).alias("units"))
-    level = (F.when(F.col("_gid") == 15, 0).when(F.col("_gid") == 7, 1)
-             .when(F.col("_gid") == 3, 2).when(F.col("_gid") == 1, 3).otherwise(4))
-    return g.select(
-        level.cast("int").alias("level"), *dims, "revenue", "cost", "profit",
-        "orders", "customers",
-        ratio(F.col("units"), F.col("orders")).alias("units_per_order"))
+    sums = s.groupBy(*DRILL_DOWN).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("total_cost").alias("cost"), F.sum("profit").alias("profit"),
+        F.sum(F.col("quantity").cast("long")).alias("units")).withColumn(
+        "b", F.explode(_branches(F.struct(*DRILL_DOWN)))).drop(*DRILL_DOWN)
+    tree = (sums.unionByName(_members(s, "order_id", "orders"), allowMissingColumns=True)
+            .unionByName(_members(s, "customer_id", "customers"), allowMissingColumns=True)
+            .groupBy("b").agg(
+                *[_sum_money(c).alias(c) for c in ("revenue", "cost", "profit")],
+                *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "customers", "units")]))
+    return tree.select("b.*", "revenue", "cost", "profit", "orders", "customers",
+                       ratio(F.col("units"), F.col("orders")).alias("units_per_order"))
 
 
 def sales_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from hemline.plans import brands, product_reports, sales_history, warehouse
+from hemline.plans import brands, customers, product_reports, sales_history, warehouse
 from tests.tiny import catalog_row, line, write
 
 
@@ -78,3 +78,20 @@ def test_warehouse_refresh_counts_every_table(spark, sf0001):
     assert len(counts) == 16 and all(counts.values())
     assert counts["dim_product"] == counts["fact_product_attributes"]
     assert counts["dim_store"] == 25
+
+
+def test_customer_page_keeps_customers_without_sales_or_profile(spark):
+    joined = dt.datetime(2024, 5, 1)
+    folder = write(
+        spark,
+        catalog_scrape=[catalog_row(1, "A"), catalog_row(2, "B", category="Shoes")],
+        shoppers=[(1, "F", 30, "Wales ", joined, 7, at(1, 1)), (1, "F", 30, "Leeds", joined, 8, at(1, 2)),
+                  (2, None, None, None, None, None, at(1, 1))],
+        order_lines=[line(1, "o1", at(1, 2), qty=2), line(2, "o1", at(1, 2), sku="B", qty=2), line(3, "o2", at(3, 2), sku="C"),
+                     line(4, "o3", at(2, 2), customer=3), line(5, "o4", at(2, 2), customer=None)])
+    rows = {r["customer_id"]: r for r in customers.customer_page(spark, folder).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert tuple(rows[1])[1:4] == ("Leeds", joined, 8) and rows[1]["segment"] is not None
+    assert tuple(rows[1])[5:] == (1, Decimal(40), Decimal(20), 4, 40.0, dt.date(2025, 1, 2), "Footwear")
+    assert tuple(rows[2])[1:] == (None, None, None, None, 0, Decimal(0), Decimal(0), 0, None, None, None)
+    assert rows[3]["region"] is None and rows[3]["orders"] == 1
