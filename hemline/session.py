@@ -11,6 +11,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -97,6 +99,26 @@ def local_path(path: str) -> str:
     return path
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the Python workers this package's source, once per application.
+
+    Functions sent to workers import their module there. Spark hands the
+    archive to every worker, so the package needs no installation on them.
+    """
+    sc, package = spark.sparkContext, Path(__file__).parent
+    if sc.applicationId in _SHIPPED or not package.is_dir():  # not a folder: already read from an archive
+        return
+    archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop filesystem of the session."""
     jvm = spark.sparkContext._jvm
