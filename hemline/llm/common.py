@@ -42,6 +42,24 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def thinned(docs: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """About ``rows`` to twice as many rows, picked by a hash of their id; all of a smaller table.
+
+    The choice depends on the ids alone, not on how the table is stored.
+    """
+    step = max(1, docs.count() // rows)
+    return docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(step)) == 0)
+
+
+def row_key() -> Column:
+    """A 64-bit hash of a row's id and text.
+
+    It tells apart different texts with one id and texts without an id; rows
+    that agree in both have the same key.
+    """
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """A column name that the table doesn't have yet."""
     taken = {c.lower() for c in df.columns}

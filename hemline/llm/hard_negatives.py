@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.llm.common import landed
+from hemline.llm.workers import map_batches
 from hemline.session import fresh_work_path
 
 ANCHORS_AT_ONCE = 20_000
@@ -138,7 +139,7 @@ def best_matches(rows: DataFrame, anchors: list, size: int) -> DataFrame:
                 best.add(scores, block.ids[found])
         yield found_batch(ids, kept)
 
-    return rows.mapInArrow(scan, FOUND_SCHEMA)
+    return map_batches(rows, scan, FOUND_SCHEMA)
 
 
 def best_negatives(rows: DataFrame, anchors: list, size: int, percent: int) -> DataFrame:
@@ -162,7 +163,7 @@ def best_negatives(rows: DataFrame, anchors: list, size: int, percent: int) -> D
                     best.add(scores[fits], block.ids[found[fits]])
         yield found_batch(ids, kept)
 
-    return rows.mapInArrow(scan, FOUND_SCHEMA)
+    return map_batches(rows, scan, FOUND_SCHEMA)
 
 
 def ranked(found: DataFrame, size: int) -> DataFrame:

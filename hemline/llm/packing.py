@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from hemline.llm.common import landed, read_documents
 from hemline.llm.tokenizing import ID_BYTES, default_tokenizer, text_encoder
+from hemline.llm.workers import map_batches
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -58,7 +59,7 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     names = [f.split()[0] for f in PIECE_SCHEMA.split(", ")]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-    return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(cut, PIECE_SCHEMA)
+    return map_batches(docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))), cut, PIECE_SCHEMA)
 
 
 def packing_patterns(histogram: dict[int, int], sequence: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.common import held_out, landed, read_documents, read_labels, training_sample
+from hemline.llm.workers import map_batches
 
 PER_CLASS = 20_000  # labelled documents of either class to learn from, at most
 BINS = 32
@@ -69,8 +70,9 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                 [batch.column(0), *(pa.array(c) for c in rows.reshape(-1, len(FEATURES)).T)],
                 names=["doc_id", *FEATURES])
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)).mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    return map_batches(
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)), measure,
+        "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
 @dataclass
@@ -205,7 +207,7 @@ def quality_scores(features: DataFrame, model: AdditiveModel) -> DataFrame:
             scores = 1 / (1 + np.exp(-np.clip(model.log_odds(values), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
-    return features.select("doc_id", *FEATURES).mapInArrow(score, "doc_id long, score double")
+    return map_batches(features.select("doc_id", *FEATURES), score, "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hemline.llm.common import read_documents
+from hemline.llm.common import read_documents, thinned
 from hemline.llm.tokenizing import ID_BYTES, default_tokenizer, text_encoder
+from hemline.llm.workers import map_batches
 from hemline.session import fresh_work_path
 
 END_ID = 2
@@ -40,11 +41,16 @@ def narrow(ids: bytes, id_bytes: int) -> bytes:
 def trained_dictionary(docs: DataFrame, tokenizer: str, id_bytes: int) -> bytes:
     """A shared dictionary from the id arrays of a few hundred texts.
 
-    The sample is bounded by DICTIONARY_TEXTS and DICTIONARY_TEXT_CHARS. It
-    affects only how small the frames get, never what they hold.
+    The sample is bounded by DICTIONARY_TEXTS and DICTIONARY_TEXT_CHARS. Texts
+    and the places where they are cut are picked by hashes of the ids, over the
+    whole table. The sample affects only how small the frames get, never what
+    they hold.
     """
-    rows = docs.where(F.length("text") > 0).select(
-        F.substring("text", 1, DICTIONARY_TEXT_CHARS).alias("text")).limit(DICTIONARY_TEXTS).collect()
+    room = F.greatest(F.length("text") - DICTIONARY_TEXT_CHARS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("cut")), room).cast("int") + 1
+    rows = thinned(docs.where(F.length("text") > 0), "doc_id", 2 * DICTIONARY_TEXTS).select(
+        F.xxhash64("doc_id").alias("h"), F.substring("text", start, F.lit(DICTIONARY_TEXT_CHARS)).alias("text")
+    ).orderBy("h", "text").limit(DICTIONARY_TEXTS).collect()
     samples = [narrow(x, id_bytes) for x in text_encoder(tokenizer).encode([r["text"] for r in rows])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -75,7 +81,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
 
     spark = docs.sparkSession
     in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
+    map_batches(in_order, encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
     spark.createDataFrame([(mark, bytearray(dictionary))], "dictionary_hash long, dictionary binary").coalesce(
         1).write.parquet(f"{path}/dictionary")
 
@@ -149,8 +155,8 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                           names=["doc_id", "start", "n_tokens", "ids"])
 
-    return blocks.join(F.broadcast(firsts), "task").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(
+        blocks.join(F.broadcast(firsts), "task"), decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

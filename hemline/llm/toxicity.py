@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.common import held_out, landed, read_documents, read_labels, training_sample
+from hemline.llm.workers import map_batches
 
 PER_CLASS = 4000       # labelled documents of either class to learn from, at most
-MAX_CANDIDATES = 5000  # terms whose contexts are counted
 MIN_CONTEXTS = 8       # different surroundings that a learnt term must occur in
 MIN_EVIDENCE = 30.0    # likelihood-ratio statistic; chance reaches this about once in 10**8 terms
 STEM_LENGTHS = (4, 5, 6)
@@ -129,7 +129,7 @@ def _counts(sample: DataFrame, candidates: set[str] | None) -> DataFrame:
                      pa.array(labels, pa.int32()), pa.array(found.values(), pa.int64())],
                     names=["term", "context", "label", "n"])
 
-    return sample.select("text", "label").mapInArrow(count, "term string, context long, label int, n long")
+    return map_batches(sample.select("text", "label"), count, "term string, context long, label int, n long")
 
 
 def hash_of(left: str, right: str) -> int:
@@ -156,8 +156,8 @@ def learnt_weights(sample: DataFrame) -> dict[str, float]:
 
     telling = by_term(_counts(sample, None), F.sum).where(
         (F.col("toxic") >= MIN_CONTEXTS / 2) & (F.col("toxic") * clean_all > 4 * F.col("clean") * toxic_all))
-    common = telling.orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES).collect()
-    candidates = {r["term"] for r in common} | set(INSULTS)
+    # The sample is bounded, and so are the terms that several of its toxic texts have.
+    candidates = {r["term"] for r in telling.select("term").collect()} | set(INSULTS)
     contexts = _counts(sample, candidates).select("term", "context", "label", F.lit(1).alias("n")).distinct()
     learnt: dict[str, float] = {}
     for r in sorted(by_term(contexts, F.sum).collect(), key=lambda r: (len(r["term"]), r["term"])):
@@ -217,7 +217,7 @@ def densities(docs: DataFrame, model: ToxicityModel, keep: Iterable[str]) -> Dat
 
     rows = docs.select(*keep, "text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(measure, f"{kinds}, density double")
+    return map_batches(rows, measure, f"{kinds}, density double")
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -236,7 +236,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
             values = np.array([density(t.as_py() or "", automaton) for t in texts])
             yield batch.filter(pa.array(model.probability(values) < threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
