@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hemline.llm.common import landed, read_documents
+from hemline.llm.common import free_name, landed, read_documents, row_key
+from hemline.llm.workers import map_batches
 
 BAND_GROWTH = 1.5
 SHARED_CHANCE = 0.22       # assumed chance that overlapping but unlinked texts share a shingle
@@ -150,8 +151,9 @@ def indexed(docs: DataFrame, id_col: str, text_col: str, length: int, percent: i
                      pa.array(signatures, pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "set_key", "signatures"])
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)).mapInArrow(
-        index, "doc_id long, n_shingles long, set_key long, signatures array<long>")
+    return map_batches(
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)), index,
+        "doc_id long, n_shingles long, set_key long, signatures array<long>")
 
 
 def meeting_sets(index: DataFrame) -> DataFrame:
@@ -227,8 +229,9 @@ def full_sets(texts: DataFrame, length: int) -> DataFrame:
                      *(pa.array(column) for column in sketches.T)],
                     names=["set_key", "size", "shingles", *SKETCH])
 
-    return texts.select("set_key", "text").mapInArrow(
-        build, "set_key long, size long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
+    return map_batches(
+        texts.select("set_key", "text"), build,
+        "set_key long, size long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def central_pairs(meeting: DataFrame) -> DataFrame:
@@ -284,11 +287,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row of every key. Only rows whose key is repeated are shuffled with their texts."""
+    repeated = landed(rows.groupBy(key).count().where("count > 1").select(key), "repeated_rows")
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, key, "left_anti").unionByName(
+        rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group, the one with the smallest id; all columns unchanged."""
-    groups = near_duplicate_groups(docs, length=length, percent=percent)
-    copies = landed(groups.where("component_id <> doc_id").select("doc_id"), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of every group, all columns unchanged.
+
+    Of rows with the same id and text, one stays. Different texts that share an
+    id, and texts without an id, are judged one by one. The row with the
+    smallest hash of id and text represents its group.
+    """
+    row = free_name(docs, "_row")
+    once = without_repeats(docs.withColumn(row, row_key()), row)
+    groups = near_duplicate_groups(once, row, length=length, percent=percent)
+    copies = landed(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(row)), "near_copies")
+    return once.join(copies, row, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
