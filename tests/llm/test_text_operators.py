@@ -1,7 +1,12 @@
 """Training-data operators on small made-up documents, odd rows included."""
 
 import itertools
+import math
+import os
 import random
+import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -210,3 +215,65 @@ def test_a_new_shard_takes_its_share_and_little_else_moves(spark):
 def test_empty_tables(spark, run):
     empty = documents(spark, ["x"]).limit(0)
     assert run(empty, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_bare_licence_identifiers(spark):
+    cases = {"GPL-3.0-or-later": "GPL", "Apache-2.0": "Apache-2.0", "Code: GPLv3": "GPL",
+             "This text is CC BY-SA 4.0.": "CC-BY-SA", "_CC BY 4.0_": "CC-BY", "LGPL-2.1-only": "LGPL"}
+    texts = [f"{prose(i, 30)}\n{text}\n{prose(i + 50, 30)}" for i, text in enumerate(cases)]
+    got = licences.licence_notices(documents(spark, texts + [prose(i + 200, 60) for i in range(60)]))
+    assert sorted((r.doc_id, r.family) for r in got.collect()) == list(enumerate(cases.values()))
+
+
+def test_no_possible_notice_escapes_the_first_look():
+    pattern = re.compile(licences.TELLTALE.replace(r"\p{L}\p{N}", "a-z0-9"))
+    rng = random.Random(5)
+    for notice in (n for texts in licences.NOTICES.values() for n in texts):
+        terms = licences.wording_terms(notice)
+        for _ in range(50):  # as many of its word pairs as just suffice, apart from each other
+            some = rng.sample(terms, math.ceil(len(terms) * licences.MIN_SIMILARITY - 1e-9))
+            assert any(pattern.search(term) for term in some)
+
+
+def test_short_and_unspaced_benchmark_items(spark):
+    items = ["yes", "Who wrote Hamlet?", "床前明月光疑是地上霜举头望明月", None, "...", prose(70, 30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [*ODD, f"{prose(1, 50)} who wrote HAMLET {prose(2, 50)}", "who wrote", "他说:床前明月光疑是地上霜举头望明月。然后走了",
+             f"yes, {prose(3, 40)}", f"{prose(4, 90)} {items[5]}"]
+    found = decontamination.contained_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(6, 1), (8, 2), (9, 0), (10, 5)}
+    left = decontamination.without_leaks(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id for r in left} == set(range(len(texts))) - {6, 8, 10}  # "yes" alone gives nothing away
+
+
+def test_rows_are_removed_one_by_one(spark):
+    item, page = prose(60, 40), prose(61, 80)
+    rows = [(1, page), (1, page), (2, page + " end"), (3, prose(62, 80)), (3, page), (None, page), (None, item),
+            (None, prose(63, 80)), (4, None), (4, None), (5, item), (5, prose(64, 80))]
+    docs = spark.createDataFrame([(i, t, None, None, None, 7) for i, t in rows], DOCUMENT_SCHEMA + ", _row int")
+    once = near_duplicates.without_near_duplicates(docs)
+    assert once.columns == docs.columns
+    texts = [r.text for r in once.collect()]
+    assert sum(t is not None and t.startswith(page) for t in texts) == 1
+    assert sorted(t for t in texts if t and not t.startswith(page)) == sorted(
+        [prose(62, 80), item, prose(63, 80), prose(64, 80)])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = decontamination.without_leaks(docs, benchmark)
+    assert clean.columns == docs.columns and sorted(clean.select("doc_id", "text").collect(), key=str) == sorted(
+        (r for r in docs.select("doc_id", "text").collect() if r.text != item), key=str)
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(near_duplicates.__file__))))
+    script = f"""
+import sys
+sys.path.insert(0, {root!r})
+from hemline.llm.near_duplicates import near_duplicate_groups
+from hemline.session import build_session
+spark = build_session("local[2]", extra={{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.sql.shuffle.partitions": "2"}})
+docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f"), (3, "x")], "doc_id long, text string")
+print(sorted(tuple(r) for r in near_duplicate_groups(docs).collect()))
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert run.stdout.strip() == "[(1, 2, 1), (2, 2, 1), (3, 1, 3)]", run.stderr[-2000:]
