@@ -200,7 +200,7 @@ def fit_licences(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
 
     wording = notices(spark)
-    inside = (wording.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    inside = (wording.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
               .withColumn("n", 2 * (F.pmod(F.xxhash64("text", "copy"), F.lit(BACKGROUND_LINES // 2))).cast("int"))
               .join(background.select("n", F.col("text").alias("prose")), "n")
               .select("family", F.concat_ws(" ", "prose", "text").alias("text")))
@@ -211,7 +211,7 @@ def fit_licences(docs: DataFrame) -> tuple[PipelineModel, list[str], float]:
 
     model = Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.001, maxIter=25)]).fit(rows)
+        LogisticRegression(family="multinomial", regParam=0.001, maxIter=50)]).fit(rows)
     unseen = model.transform(with_grams(background.where("n % 2 = 1")))
     chances = F.slice(vector_to_array("probability"), 1, len(NOTICES))
     surest = unseen.agg(F.percentile(F.array_max(chances), F.lit(1 - FALSE_ALARMS))).first()[0]
