@@ -11,6 +11,7 @@ one of the family's notices.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 
@@ -92,6 +93,7 @@ MENTIONS = (
 MENTION = (r"(?i)licen[cs]|copyright|rights?\W+reserved|permi(?:ssion|tted)|redistribut|public\W+domain|"
            r"creative\W+commons")
 
+NOT_WORD = r"[^\p{L}\p{N}]+"
 BLANK_LINES = r"\n(?:[ \t\r\f\x0B]*\n)+"
 BACKGROUND_LINES = 2000  # paragraphs of the corpus that stand for unknown text, at most
 PASSAGE_WORDS = 60
@@ -120,15 +122,17 @@ def telltale_pattern() -> str:
         own = sorted(wording_terms(notice), key=lambda t: (not re.search(MENTION, t), -len(t)))
         may_lack = math.floor(len(own) * (1 - MIN_SIMILARITY) + 1e-9)
         pairs |= dict.fromkeys(t for t in own[:may_lack + 1] if not re.search(MENTION, t))
-    spelled = "|".join(t.replace(" ", r"[^\p{L}\p{N}]+") for t in pairs)
-    return rf"{MENTION}|(?<![a-z0-9])(?:{spelled})"
+    # Pairs with the same first letter share a branch, which saves the pattern most attempts.
+    branches = "|".join(f"{first}(?:{'|'.join(t[1:] for t in some)})"
+                        for first, some in itertools.groupby(sorted(pairs), key=lambda t: t[0]))
+    return rf"{MENTION}|(?<![a-z0-9])(?:{branches.replace(' ', NOT_WORD)})"
 
 
 TELLTALE = telltale_pattern()
 
 
 def paragraph_words(text: Column) -> Column:
-    return words_of(F.lower(text), r"[^\p{L}\p{N}]+")
+    return words_of(F.lower(text), NOT_WORD)
 
 
 def ngrams(words: Column, length: int) -> Column:
