@@ -130,6 +130,14 @@ def test_similar_pairs_match_brute_force(spark):
         assert got == want
 
 
+def test_similar_pairs_deal_out_their_work(spark):
+    names = spark.createDataFrame([(f"{a}{b} brand",) for a in "abcdefgh" for b in "abcdefgh"], "n string")
+    plan = similar_pairs(names, "n", 90, 3)._jdf.queryExecution().executedPlan().toString()
+    # Candidates are dealt out by number, not by their few bytes, and meet a cheap test before the exact one.
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert "levenshtein" in plan
+
+
 def test_greedy_leaders_match_sequential(spark):
     rnd = random.Random(9)
     for trial in range(3):
