@@ -80,7 +80,10 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     product join is left to adaptive execution, which broadcasts it when
     its measured size is small and otherwise splits hot skus across tasks.
     """
-    lines = valid_lines(spark, tables_dir)
+    # Few lines are repeats, so sorting the records for a first selection before
+    # the shuffle would cost more than it saves: they are brought together first.
+    records = read_table(spark, tables_dir, "order_lines").repartition("transaction_id")
+    lines = latest_per_key(records, "transaction_id", "loaded_at")
     lines = (lines.join(F.broadcast(stores(spark, tables_dir)), "store_id")
              .join(star_products(spark, tables_dir), "sku"))
     return (line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
@@ -98,7 +101,7 @@ def stored_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = current_path(spark, base)
     star = build_star(spark, tables_dir)
     if path is None:
-        path = write_version(star, base, partition_by=[STAR_PARTITION])
+        path = write_version(star, base, partition_by=[STAR_PARTITION], gather=False)
     return spark.read.schema(star.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from hemline.plans import (approx, brands, catalog, common, customers, features,
                            quality, sales, stats)
 from hemline.streaming import feeds
 from hemline.schemas import TABLES
+from hemline.sources.tables import write_version
 from tests.compare import diff
 from tests.tiny import catalog_row, line, write
 
@@ -43,6 +44,22 @@ def test_reports_read_only_the_columns_they_use(spark, sf0001, capsys):
     assert columns == {"order_id", "payment_method"}
 
 
+def test_the_star_shuffles_each_line_once_per_key(spark, sf0001):
+    plan = common.build_star(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # From the scan of the order lines up to their shuffle by transaction, nothing is sorted.
+    before = plan.split("Exchange hashpartitioning(transaction_id")
+    assert len(before) == 2
+    assert "Sort" not in before[1].split("order_lines.parquet")[0]
+
+
+def test_storing_the_star_shuffles_no_finished_lines(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(common, "write_version", lambda star, base, **how: stored.append(how) or write_version(star, base, **how))
+    tables = write(spark, catalog_scrape=[catalog_row(0, "A")], order_lines=[line(1, "o", dt.datetime(2025, 1, 5))])
+    assert common.star_lines(spark, tables).count() == 1
+    assert stored == [{"partition_by": ["sale_month"], "gather": False}]
+
+
 def test_a_report_on_one_month_reads_one_month(spark, sf0001, capsys):
     report = sales.filter_sales(spark, sf0001, dt.date(2025, 11, 3), dt.date(2025, 11, 20))
     (scan,) = scans(report, capsys)
