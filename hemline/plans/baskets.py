@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.plans.common import star_lines
+from hemline.session import checkpoint_root
 
 MIN_ORDERS = 5
 
@@ -17,16 +19,35 @@ RULE_SCHEMA = ("left_skus string, right_sku string, left_size int, orders bigint
 def frequent_sets(baskets: DataFrame, items: str, min_orders: int) -> DataFrame:
     """Every set of products that at least ``min_orders`` baskets hold, with their number.
 
-    ``items`` is an array of distinct products. Frequent-pattern trees keep
-    baskets with a common beginning together, so large baskets are never split
-    into all their subsets, and each task grows the patterns of some products.
+    ``items`` is an array of distinct products. Sets grow by one product at a
+    time: two frequent sets of a basket that differ in their last product alone
+    make a larger one. Equal baskets count as one with a weight. All of this is
+    joins and counts, so neither a task nor the driver holds all products.
     """
-    n = baskets.count()
-    if n < min_orders:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    # Half an order below the limit, so that rounding the share back to a count can't miss it.
-    model = FPGrowth(itemsCol=items, minSupport=(min_orders - 0.5) / n, minConfidence=0.0).fit(baskets)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), "freq")
+    checkpoint_root(baskets.sparkSession)
+    found = baskets.select(F.explode(items).alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_orders).select(
+        F.array("item").alias("items"), "freq").checkpoint(eager=True)
+    alike = (baskets.where(F.size(items) > 1).groupBy(F.array_sort(items).alias("items"))
+             .agg(F.count(F.lit(1)).alias("weight"))
+             .withColumn("basket", F.monotonically_increasing_id()).checkpoint(eager=True))
+    # A set within a basket: its last product, and those before it.
+    sets = alike.select("basket", "weight", F.array().cast("array<string>").alias("before"),
+                        F.explode("items").alias("last"))
+    levels = [found]
+    while True:
+        common = levels[-1].select(F.slice("items", 1, F.size("items") - 1).alias("before"),
+                                   F.element_at("items", -1).alias("last"))
+        sets = sets.join(common, ["before", "last"], "left_semi").checkpoint(eager=True)
+        more = sets.select("basket", "before", F.col("last").alias("next"))
+        sets = sets.join(more, ["basket", "before"]).where(F.col("last") < F.col("next")).select(
+            "basket", "weight", F.concat("before", F.array("last")).alias("before"), F.col("next").alias("last"))
+        grown = sets.groupBy("before", "last").agg(F.sum("weight").alias("freq")).where(
+            F.col("freq") >= min_orders).select(
+            F.concat("before", F.array("last")).alias("items"), "freq").checkpoint(eager=True)
+        if grown.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        levels.append(grown)
 
 
 def association_rules(baskets: DataFrame, items: str = "items", min_orders: int = MIN_ORDERS) -> DataFrame:

@@ -37,6 +37,16 @@ def test_rules_of_every_size_equal_plain_counts(spark):
     assert not diff(got, expected_rules(orders, 5))
 
 
+def test_rules_need_no_table_of_all_products(spark, monkeypatch):
+    def fit(*_):
+        raise AssertionError("a fitted model keeps every product in the driver and in each task")
+
+    monkeypatch.setattr("pyspark.ml.fpm.FPGrowth.fit", fit)
+    orders = [set("abc")] * 7 + [set("ab"), set("bcd"), set("d")] + [{f"single {i}"} for i in range(50)]
+    rows = spark.createDataFrame([(sorted(o, reverse=True),) for o in orders], "items array<string>")
+    assert not diff(baskets.association_rules(rows).collect(), expected_rules(orders, 5))
+
+
 def test_no_rules_without_enough_baskets(spark):
     rows = spark.createDataFrame([(["a", "b"],)] * 4, "items array<string>")
     assert baskets.association_rules(rows).count() == 0
