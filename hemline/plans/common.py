@@ -49,6 +49,17 @@ def catalog_products(spark: SparkSession, tables_dir: str, *cols: str) -> DataFr
     return first_per_key(cat, "sku", "id_raw")
 
 
+def image_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(sku, num_images) of every product.
+
+    Lists are parsed where they are read, so that only their lengths are shuffled.
+    """
+    items = parse_images("images").getField("items")
+    counted = read_table(spark, tables_dir, "catalog_scrape").where(F.col("sku").isNotNull()).select(
+        "sku", "id_raw", F.coalesce(F.size(items), F.lit(0)).alias("num_images"))
+    return first_per_key(counted, "sku", "id_raw").drop("id_raw")
+
+
 def stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store dimension. It is a fixed, small table (one row per shop)."""
     return read_table(spark, tables_dir, "stores").select(
@@ -121,10 +132,7 @@ def star_lines(spark: SparkSession, tables_dir: str, brands: bool = False,
     if not brands:
         lines = lines.drop("brand", "short_brand")
     if images:
-        # Parsed once per product, before the join, not once per sales line.
-        items = parse_images("images").getField("items")
-        lines = lines.join(catalog_products(spark, tables_dir, "images").select(
-            "sku", F.coalesce(F.size(items), F.lit(0)).alias("num_images")), "sku")
+        lines = lines.join(image_counts(spark, tables_dir), "sku")
     if customers:
         cust = current_customers(spark, tables_dir).select(
             "customer_id", F.col("region").alias("customer_region"), "join_date", "gender")

@@ -60,6 +60,15 @@ def test_storing_the_star_shuffles_no_finished_lines(spark, monkeypatch):
     assert stored == [{"partition_by": ["sale_month"], "gather": False}]
 
 
+def test_image_lists_are_counted_before_any_shuffle(spark):
+    tables = write(spark, catalog_scrape=[catalog_row(2, "A", images="['x']"), catalog_row(1, "A", images="['a', 'b']"),
+                                          catalog_row(3, "B", images=None), catalog_row(4, None)])
+    counts = common.image_counts(spark, tables)
+    assert {tuple(r) for r in counts.collect()} == {("A", 2), ("B", 0)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan.split("Exchange")[0] and "ArrowEvalPython" in plan
+
+
 def test_a_report_on_one_month_reads_one_month(spark, sf0001, capsys):
     report = sales.filter_sales(spark, sf0001, dt.date(2025, 11, 3), dt.date(2025, 11, 20))
     (scan,) = scans(report, capsys)
