@@ -95,8 +95,9 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the shuffle would cost more than it saves: they are brought together first.
     records = read_table(spark, tables_dir, "order_lines").repartition("transaction_id")
     lines = latest_per_key(records, "transaction_id", "loaded_at")
-    lines = (lines.join(F.broadcast(stores(spark, tables_dir)), "store_id")
-             .join(star_products(spark, tables_dir), "sku"))
+    # The stores' texts are added last, so that they aren't shuffled with every line.
+    lines = (lines.drop("loaded_at").join(star_products(spark, tables_dir), "sku")
+             .join(F.broadcast(stores(spark, tables_dir)), "store_id"))
     return (line_economics(lines).withColumn("sale_date", F.to_date("sold_at"))
             .withColumn(STAR_PARTITION, F.date_format("sold_at", "yyyy-MM")))
 

@@ -52,6 +52,13 @@ def test_the_star_shuffles_each_line_once_per_key(spark, sf0001):
     assert "Sort" not in before[1].split("order_lines.parquet")[0]
 
 
+def test_store_texts_are_not_shuffled_with_the_lines(spark, sf0001):
+    plan = common.build_star(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # The stores join above the products, so the lines meet them after their last shuffle.
+    joins = [part.split("\n")[0] for part in plan.split("Join Inner, ")[1:]]
+    assert [key.split("#")[0].strip("(") for key in joins] == ["store_id", "sku"]
+
+
 def test_storing_the_star_shuffles_no_finished_lines(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(common, "write_version", lambda star, base, **how: stored.append(how) or write_version(star, base, **how))
