@@ -26,6 +26,13 @@ def test_brand_from_name(spark):
     assert got == ["New Look", "adidas", "&", "Unknown", None, None, "Émile Zola", "ONE"]
 
 
+def test_brand_words_are_split_on_any_white_space(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    names = [f"{s}New{s}{s}Look{s}top" for s in spaces] + [f"{s}{s}" for s in spaces]
+    assert one_col(spark, names, text.brand_from_name) == ["New Look"] * len(spaces) + ["Unknown"] * len(spaces)
+    assert one_col(spark, names, text.strip_ws) == [name.strip() for name in names]
+
+
 def test_normalize_brand(spark):
     got = one_col(spark, ["Pull&Bear", "Café  Noir", "& Co", "&", "  Topshop\xa0"],
                   text.normalize_brand)
