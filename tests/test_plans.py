@@ -59,6 +59,16 @@ def test_store_texts_are_not_shuffled_with_the_lines(spark, sf0001):
     assert [key.split("#")[0].strip("(") for key in joins] == ["store_id", "sku"]
 
 
+@pytest.mark.parametrize("job", [brands.cluster_brands, brands.similar_brand_pairs],
+                         ids=lambda f: f.__name__)
+def test_brand_names_are_worked_out_once(spark, sf0001, job, monkeypatch):
+    made = []
+    raw_brands = brands.raw_brands
+    monkeypatch.setattr(brands, "raw_brands", lambda *args: made.append(raw_brands(*args)) or made[-1])
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(made) == 1 and "id_raw" not in plan
+
+
 def test_storing_the_star_shuffles_no_finished_lines(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(common, "write_version", lambda star, base, **how: stored.append(how) or write_version(star, base, **how))
