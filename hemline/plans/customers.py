@@ -50,9 +50,12 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
            .checkpoint(eager=True))
     ref = per.agg(F.max("_last").alias("d")).first()["d"]
     return per.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        F.datediff(F.date_add(F.lit(ref), 1), F.col("_last")).cast("int").alias("Recency"),
-        "Frequency", "Monetary")
+        "customer_id", recency("_last", ref), "Frequency", "Monetary")
+
+
+def recency(last_sale: str, ref: dt.date | None) -> Column:
+    """Days from a customer's last sale to the day after the overall last sale."""
+    return F.datediff(F.date_add(F.lit(ref), 1), F.col(last_sale)).cast("int").alias("Recency")
 
 
 def bin_by_edges(c: str, edges: list) -> Column:
@@ -166,24 +169,28 @@ def segment_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per known or buying customer: profile, segment, spend and favourites.
 
-    The lines are first reduced to one row per order and category group, which
-    is all that the segments and the totals need. Customers without a profile
-    or without sales keep nulls there.
+    Lines are shuffled by customer alone, so that all totals of a customer are
+    made in one task. Customers without a profile or without sales keep nulls there.
     """
-    orders = (star_lines(spark, tables_dir)
-              .groupBy("customer_id", "order_id", "sale_date", "category_group")
-              .agg(F.sum("total_amount").alias("total_amount"), F.sum("profit").alias("profit"),
-                   F.sum(F.col("quantity").cast("long")).alias("units")).checkpoint(eager=True))
-    groups = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "category_group").agg(
-        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"), F.sum("units").alias("units"))
+    lines = star_lines(spark, tables_dir)
+    last = lines.agg(F.max("sale_date").alias("d")).first()["d"]  # guests count here alone
+    bought = lines.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "order_id", "sale_date", "category_group", "total_amount", "profit",
+        "quantity").repartition("customer_id")
+    groups = bought.groupBy("customer_id", "category_group").agg(
+        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"),
+        F.sum(F.col("quantity").cast("long")).alias("units"))
     spend = groups.groupBy("customer_id").agg(
         F.sum("revenue").cast(TOTAL).alias("revenue"), F.sum("profit").cast(TOTAL).alias("profit"),
         F.sum("units").alias("units"),
         F.min(F.struct((-F.col("revenue")).alias("least"), "category_group"))["category_group"].alias("favourite_group"))
-    dates = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    dates = bought.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"), F.max("sale_date").alias("last_sale_date"))
-    segment = rfm_segments(orders).select("customer_id", F.col("Customer_Segment").alias("segment"))
-    buyers = spend.join(dates, "customer_id").join(segment, "customer_id")
+    buyers = spend.join(dates, "customer_id").checkpoint(eager=True)
+    scored = rfm_scores(buyers.select(
+        "customer_id", recency("last_sale_date", last), F.col("orders").alias("Frequency"),
+        F.col("revenue").alias("Monetary")))
+    buyers = buyers.join(scored.select("customer_id", segment_label().alias("segment")), "customer_id")
     profiles = current_customers(spark, tables_dir).select("customer_id", "region", "join_date", "loyalty_score")
     none = F.lit(0)
     return profiles.join(buyers, "customer_id", "full_outer").select(

@@ -59,6 +59,16 @@ def test_store_texts_are_not_shuffled_with_the_lines(spark, sf0001):
     assert [key.split("#")[0].strip("(") for key in joins] == ["store_id", "sku"]
 
 
+def test_lines_are_shuffled_by_customer_alone_for_the_customer_page(spark, sf0001, monkeypatch):
+    shuffled = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager=True: shuffled.append(
+        df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df, eager))
+    customers.customer_page(spark, sf0001)
+    assert "REPARTITION_BY_COL" in shuffled[0] and "ENSURE_REQUIREMENTS" not in shuffled[0]
+
+
 @pytest.mark.parametrize("job", [brands.cluster_brands, brands.similar_brand_pairs],
                          ids=lambda f: f.__name__)
 def test_brand_names_are_worked_out_once(spark, sf0001, job, monkeypatch):
