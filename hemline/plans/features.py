@@ -53,7 +53,7 @@ def price_zscore(p: DataFrame) -> DataFrame:
 
 
 def tfidf(docs: DataFrame, id_col: str, text_col: str, terms: int = TERMS) -> DataFrame:
-    """(id, tfidf) sparse vectors over the ``terms`` most frequent terms.
+    """(id, tfidf) sparse vectors over the ``terms`` most frequent terms; one row per id.
 
     Tokenising, counting and weighting are JVM transformers on sparse
     vectors; only the vocabulary (``terms`` words with their document
@@ -66,9 +66,10 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, terms: int = TERMS) -> Da
     rm = StopWordsRemover(inputCol="_tok", outputCol="_words", stopWords=stop)
     words = rm.transform(tok.transform(text)).select(id_col, "_words").persist()
     n = words.count()
-    counts = (words.select(id_col, F.explode("_words").alias("t"))
+    # A text counts at a term's first place in it, so only sums per term are shuffled.
+    counts = (words.select("_words", F.posexplode("_words").alias("at", "t"))
               .groupBy("t").agg(F.count(F.lit(1)).alias("freq"),
-                                F.count_distinct(id_col).alias("df")))
+                                F.count_if(F.array_position("_words", F.col("t")) == F.col("at") + 1).alias("df")))
     vocab = counts.orderBy(F.col("freq").desc(), F.col("t").asc()).limit(terms).collect()
     if not vocab:
         words.unpersist()
