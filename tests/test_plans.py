@@ -69,7 +69,7 @@ def test_lines_are_shuffled_by_customer_alone_for_the_customer_page(spark, sf000
     assert "REPARTITION_BY_COL" in shuffled[0] and "ENSURE_REQUIREMENTS" not in shuffled[0]
 
 
-@pytest.mark.parametrize("job", [brands.cluster_brands, brands.similar_brand_pairs],
+@pytest.mark.parametrize("job", [brands.cluster_brands, brands.fuzzy_duplicate_report, brands.similar_brand_pairs],
                          ids=lambda f: f.__name__)
 def test_brand_names_are_worked_out_once(spark, sf0001, job, monkeypatch):
     made = []
