@@ -101,10 +101,12 @@ def cluster_products(spark: SparkSession, prods: DataFrame) -> DataFrame:
         x = pca.transform(feats)
         x = VectorAssembler(inputCols=["pcs", "price_zscore"], outputCol="raw").transform(x)
     x = StandardScaler(withMean=True, withStd=True, inputCol="raw", outputCol="x").fit(x).transform(x)
-    # A fixed row layout makes the k-means starts, and so the result, repeatable.
+    # A fixed row layout makes the k-means starts, and so the result, repeatable. The
+    # rows are stored, not cached: each fit then caches them as plain vectors, while
+    # a cached table would be decoded again in every iteration.
     x = (x.select("product_id", "price_zscore", "x")
          .repartitionByRange("product_id").sortWithinPartitions("product_id")
-         .checkpoint(eager=True).persist())
+         .checkpoint(eager=True))
     feats.unpersist()
 
     def fit(seed: int):

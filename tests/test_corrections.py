@@ -113,3 +113,19 @@ def test_month_grid_has_every_cell(spark):
     got = {(r.category, r.year_month): r.revenue for r in sales.category_month_matrix(spark, folder).collect()}
     assert got == {("Tops", "2025-05"): 10, ("Tops", "2025-06"): 0,
                    ("Shoes", "2025-05"): 0, ("Shoes", "2025-06"): 10}
+
+
+def test_product_clusters_are_fitted_to_plain_vectors(spark, monkeypatch):
+    levels, fit = [], features.KMeans.fit
+
+    def noted(self, rows):
+        levels.append(rows.storageLevel)
+        return fit(self, rows)
+
+    monkeypatch.setattr(features.KMeans, "fit", noted)
+    rows = [(i, str(i), i, f"{10 + i}.00", "Tops", f"soft cotton {'shirt' if i % 2 else 'dress'}") for i in range(12)]
+    prods = spark.createDataFrame(
+        rows, "product_id long, sku string, id_raw long, price string, category string, description string")
+    assert features.cluster_products(spark, prods).count() == 12
+    # A fit caches its vectors by itself, unless its input is a cached table.
+    assert len(levels) == features.RESTARTS and not any(x.useMemory or x.useDisk for x in levels)
