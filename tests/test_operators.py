@@ -13,7 +13,7 @@ from hemline.operators import quantiles
 from hemline.operators.leaders import greedy_leaders
 from hemline.operators.numbering import number_rows, running_totals
 from hemline.operators.quantiles import exact_quantiles
-from hemline.operators.simjoin import indel_ratio, lcs, similar_pairs
+from hemline.operators.simjoin import indel_ratio, lcs, odd_letters, similar_pairs
 from hemline.operators.versions import first_per_key, latest_per_key
 
 
@@ -138,6 +138,24 @@ def test_similar_pairs_deal_out_their_work(spark):
     assert "levenshtein" in plan
 
 
+def test_odd_letters_never_exceed_the_edits(spark):
+    rnd = random.Random(3)
+    pairs = [tuple("".join(rnd.choice("abcde é\U0001f600") for _ in range(rnd.randint(1, 12))) for _ in "ab")
+             for _ in range(200)]
+    pairs.append(("harquol originals", "viknelby originals"))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    differ = F.bit_count(odd_letters("a").bitwiseXOR(odd_letters("b")))
+    got = [r[0] for r in df.select(differ).collect()]
+    assert all(n <= len(a) + len(b) - 2 * lcs_py(a, b) for (a, b), n in zip(pairs, got))
+    assert got[-1] * 10 > len(pairs[-1][0]) + len(pairs[-1][1])  # a common ending doesn't make them alike
+
+
+def test_names_with_a_common_ending_are_told_apart_by_their_letters(spark):
+    names = spark.createDataFrame([(f"{a}{b} originals",) for a in "abcdefgh" for b in "abcdefgh"], "n string")
+    plan = similar_pairs(names, "n", 90, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("bit_count(") < plan.find("levenshtein(")
+
+
 def test_greedy_leaders_match_sequential(spark):
     rnd = random.Random(9)
     for trial in range(3):
