@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.llm.common import free_name, landed, read_documents
+from hemline.llm.common import free_name, landed, let, read_documents
 from hemline.llm.near_duplicates import near_duplicate_groups
 
 MAX_PAGE_RATIO = 0.01
@@ -57,13 +57,16 @@ def without_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str =
     found = landed(site_boilerplate(docs, text_col, host_col, max_ratio, min_pages), "boilerplate")
     host, lines = free_name(docs, "_host"), free_name(docs, "_lines")
     kept = F.filter(F.split(text_col, "\n"), lambda x: ~F.array_contains(lines, line_key(x)))
-    count, text = free_name(docs, "_dropped"), F.array_join(kept, "\n")
-    cut = F.when(F.col(lines).isNotNull() & text.rlike(r"\S"), text).otherwise(F.col(text_col))
+    count = free_name(docs, "_dropped")
+    cut = F.when(F.col(lines).isNotNull(), let(
+        F.array_join(kept, "\n"), lambda rest: F.when(rest.rlike(r"\S"), rest).otherwise(F.col(text_col)))).otherwise(
+        F.col(text_col))
     out = docs.join(found.select(F.col("host").alias(host), F.col("lines").alias(lines)),
                     F.col(host_col) == F.col(host), "left").withColumn(count, cut)
     result = [F.col(count).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     if dropped_col:
-        result.append((F.size(F.split(text_col, "\n")) - F.size(F.split(count, "\n"))).alias(dropped_col))
+        fewer = F.size(F.split(text_col, "\n")) - F.size(F.split(count, "\n"))
+        result.append(F.when(F.col(text_col) == F.col(count), 0).otherwise(fewer).alias(dropped_col))
     return out.select(*result)
 
 

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,13 @@ OVERLAPPING = 100_000      # assumed number of such texts times their size: shor
 SKETCH_WORDS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 
+PORTION_ROWS = 500         # texts that are worked on together in a task; must stay under 512
+PORTION_BYTES = 4 << 20
+SIZE_LIMIT = 1023          # larger segments count as equally full
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xBF58476D1CE4E5B9)
+BYTE_BASE = 0xD6E8FEB86659FD93
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -53,21 +59,60 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers 1 to n of an odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(n, base, np.uint64)) for base in (BYTE_BASE, pow(BYTE_BASE, -1, 1 << 64)))
+
+
+POWERS = powers(1 << 16)
+BREAKS = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)  # a number for every byte, A-Z like a-z
+LETTERS[65:91] = LETTERS[97:123]
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word: a polynomial of its bytes, taken from sums over the whole text."""
+    data = np.frombuffer(f" {text or ''} ".encode("utf-8", "replace"), np.uint8)
+    edges = np.flatnonzero(np.diff(BREAKS[data]))
+    before, last = edges[::2], edges[1::2]
+    power, inverse = POWERS if len(data) <= len(POWERS[0]) else powers(len(data))
+    sums = LETTERS[data]
+    sums *= power[:len(data)]
+    np.cumsum(sums, out=sums)
+    return mixed((sums[last] - sums[before]) * inverse[before])
+
+
 def shingle_set(text: str | None, length: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``length`` words.
 
     Case of A-Z doesn't count. A text with fewer words is one shingle, one
     without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()  # bytes: ASCII case and white space only
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    length = min(length, len(words))
-    runs = np.full(len(words) - length + 1, length, np.uint64)
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    length = min(length, len(hashes))
+    runs = np.full(len(hashes) - length + 1, length, np.uint64)
     for k in range(length):
-        runs = runs * MIX + hashes[k:len(words) - length + 1 + k]
-    return np.unique(mixed(runs))
+        runs = runs * MIX + hashes[k:len(hashes) - length + 1 + k]
+    runs = np.sort(mixed(runs))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with few rows and, single long texts aside, few bytes in its second column."""
+    if not len(batch):
+        return
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES + np.arange(len(batch)) // PORTION_ROWS
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Lists of the given sizes, cut from ``values`` one after the other."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
 
 
 class SegmentIndex:
@@ -76,7 +121,7 @@ class SegmentIndex:
     def __init__(self, percent: int):
         self.percent = percent
 
-    def max_difference(self, size: int) -> int:
+    def max_difference(self, size: int | np.ndarray) -> int | np.ndarray:
         """Most shingles by which a linked set can differ from one of this size."""
         return size * (100 - self.percent) // self.percent
 
@@ -105,51 +150,64 @@ class SegmentIndex:
             return loose, True
         return whole, False
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        size = len(shingles)
-        if not self.max_difference(size):
-            return np.empty(0, np.uint64)  # only an equal set can link
-        band = int(np.searchsorted(self.band_starts, size, "right")) - 1
-        out = [self._in_band(shingles, band)]
-        if size * 100 // self.percent >= self.band_starts[band + 1]:
-            out.append(self._in_band(shingles, band + 1))
-        return np.concatenate(out)
-
-    def _in_band(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        segments, one_deletion = self.plan(band)
-        place = (shingles % np.uint64(segments)).astype(np.int64)
-        content = mixed(shingles * MIX)
-        sizes = np.bincount(place, minlength=segments)
-        order = np.argsort(place, kind="stable")
-        sums = np.zeros(segments, np.uint64)  # a segment's content is the sum of its shingles' hashes
-        used = np.flatnonzero(sizes)
-        sums[used] = np.add.reduceat(content[order], np.append(0, np.cumsum(sizes[used])[:-1]))
-        labels = np.arange(segments, dtype=np.uint64) + np.uint64(band << 32)
-        if one_deletion:
-            sums, labels = np.append(sums, sums[place] - content), np.append(labels, labels[place])
-        named = mixed((sums ^ mixed(labels * MIX)) * MIX)
-        if one_deletion:
-            return named
-        return named[np.lexsort((named, -sizes))[:self.max_difference(len(shingles)) + 1]]
+    def signatures(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures of several sets, given and returned end to end, and their number per set.
+
+        At most ``PORTION_ROWS`` sets. Each is indexed in its own band and, if a
+        larger set of the next band may be linked with it, in that one.
+        """
+        differ = self.max_difference(sizes)
+        bands = np.searchsorted(self.band_starts, sizes, "right") - 1
+        starts = np.array(self.band_starts)
+        used = np.flatnonzero(differ > 0)  # without a difference only an equal set can link
+        again = used[sizes[used] * 100 // self.percent >= starts[bands[used] + 1]]
+        owner, band = np.append(used, again), np.append(bands[used], bands[again] + 1)
+        if not len(owner):
+            return np.empty(0, np.uint64), np.zeros(len(sizes), np.int64)
+        segments, one_deletion = (np.array(column) for column in zip(*map(self.plan, band.tolist())))
+
+        # Every indexed set has its segments side by side in one long row of cells.
+        size, first = sizes[owner], np.cumsum(segments) - segments
+        skipped = (np.cumsum(sizes) - sizes)[owner] - (np.cumsum(size) - size)
+        member = shingles[np.arange(size.sum()) + np.repeat(skipped, size)]
+        cell = np.repeat(first, size) + (member % np.repeat(segments.astype(np.uint64), size)).astype(np.int64)
+        content = mixed(member * MIX)
+        sums = np.zeros(segments.sum(), np.uint64)  # a segment's content is the sum of its shingles' hashes
+        np.add.at(sums, cell, content)
+        holder = np.repeat(np.arange(len(owner)), segments)
+        labels = (np.arange(len(sums)) - first[holder] + (band[holder] << 32)).astype(np.uint64)
+        named = segment_name(sums, labels)
+
+        # The fullest segments of a set have its smallest ranks: set, emptiness, content.
+        emptiness = SIZE_LIMIT - np.minimum(np.bincount(cell, minlength=len(sums)), SIZE_LIMIT)
+        rank = ((holder << 54) + (emptiness << 44)).astype(np.uint64) + (named >> np.uint64(20))
+        last = np.sort(rank)[first + np.minimum(differ[owner], segments - 1)]
+        chosen = (rank <= last[holder]) | one_deletion[holder]
+        loose = np.repeat(one_deletion, size)
+        shorter = segment_name(sums[cell[loose]] - content[loose], labels[cell[loose]])
+
+        of = np.append(owner[holder[chosen]], np.repeat(owner, size)[loose]).astype(np.int16)
+        return (np.append(named[chosen], shorter)[np.argsort(of, kind="stable")],
+                np.bincount(of, minlength=len(sizes)))
+
+
+def segment_name(content: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return mixed((content ^ mixed(label * MIX)) * MIX)
 
 
 def indexed(docs: DataFrame, id_col: str, text_col: str, length: int, percent: int) -> DataFrame:
     """Per document: size and key of its shingle set, and its signatures."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = SegmentIndex(percent)
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part, rows = batch.slice(at, 512), []
-                for text in part.column(1):
-                    shingles = shingle_set(text.as_py(), length)
-                    key = (int.from_bytes(xxhash.xxh3_64_digest(shingles.tobytes()), "big", signed=True)
-                           if len(shingles) else None)
-                    rows.append((len(shingles), key, segments.signatures(shingles).astype(np.int64)))
-                sizes, keys, signatures = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(signatures, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_key", "signatures"])
+        for part in (part for batch in batches for part in portions(batch)):
+            sets = [shingle_set(text.as_py(), length) for text in part.column(1)]
+            keys = [int.from_bytes(xxhash.xxh3_64_digest(s.tobytes()), "big", signed=True) if len(s) else None
+                    for s in sets]
+            sizes = np.array([len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 list_column(*segments.signatures(np.concatenate(sets), sizes))],
+                names=["doc_id", "n_shingles", "set_key", "signatures"])
 
     return map_batches(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)), index,
@@ -158,9 +216,8 @@ def indexed(docs: DataFrame, id_col: str, text_col: str, length: int, percent: i
 
 def meeting_sets(index: DataFrame) -> DataFrame:
     """Signatures that two or more different sets have, one row per set and signature."""
-    signatures = index.where(F.col("set_key").isNotNull()).dropDuplicates(["set_key"]).select(
-        "set_key", F.explode("signatures").alias("signature"))
-    return several(signatures.distinct(), "signature", "set_key")
+    sets = without_repeats(index.where(F.col("set_key").isNotNull()).select("set_key", "signatures"), "set_key")
+    return several(sets.select("set_key", F.explode("signatures").alias("signature")), "signature", "set_key")
 
 
 def several(rows: DataFrame, group: str, value: str) -> DataFrame:
@@ -216,18 +273,16 @@ def full_sets(texts: DataFrame, length: int) -> DataFrame:
     sets differ in at least as many shingles as their sketches do in bits.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sets = [shingle_set(t.as_py(), length) for t in part.column(1)]
-                cells = [np.bincount((s % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                                     minlength=64 * SKETCH_WORDS) & 1 for s in sets]
-                sketches = np.packbits(np.array(cells, np.uint8), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())),
-                     *(pa.array(column) for column in sketches.T)],
-                    names=["set_key", "size", "shingles", *SKETCH])
+        for part in (part for batch in batches for part in portions(batch)):
+            sets = [shingle_set(text.as_py(), length) for text in part.column(1)]
+            sizes, shingles, cells = np.array([len(s) for s in sets]), np.concatenate(sets), 64 * SKETCH_WORDS
+            cell = np.repeat(np.arange(len(sets)) * cells, sizes) + (shingles % np.uint64(cells)).astype(np.int64)
+            odd = (np.bincount(cell, minlength=len(sets) * cells) & 1).astype(np.uint8)
+            sketches = np.packbits(odd.reshape(len(sets), cells), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes, pa.int64()), list_column(shingles, sizes),
+                 *(pa.array(column) for column in sketches.T)],
+                names=["set_key", "size", "shingles", *SKETCH])
 
     return map_batches(
         texts.select("set_key", "text"), build,

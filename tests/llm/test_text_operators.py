@@ -56,6 +56,31 @@ def test_similarity_groups_equal_brute_force(spark):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_shingles_are_runs_of_words():
+    for text in [*ODD, "A b\x0bc\x1cd  e f g", "x" * 70_000 + " y " + "z" * 70_000, "to be or not to be or not to be"]:
+        words = (text or "").encode().lower().split()
+        length = min(4, len(words))
+        runs = {tuple(words[i:i + length]) for i in range(len(words) - length + 1)} if words else ()
+        assert len(near_duplicates.shingle_set(text, 4)) == len(runs)
+    assert near_duplicates.word_hashes(f"{'x' * 70_000} yes")[1] == near_duplicates.word_hashes("YES")[0]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_signature(percent):
+    rng, index = np.random.default_rng(3), near_duplicates.SegmentIndex(percent)
+    pool, sets = rng.integers(0, 1 << 63, 9000).astype(np.uint64), []
+    for size in [1, 3, 5, 6, 7, 8, 20, 63, 64, 100, 127, 300, 511, 1000, 4000] * 10:
+        changes = size * (100 - percent) // percent  # as many as a linked set can have
+        lost = rng.integers(0, changes // 2 + 1)
+        sets += [np.sort(pool[:size]), np.sort(pool[lost:size + rng.integers(0, changes - 2 * lost + 1)])]
+    signatures, numbers = index.signatures(np.concatenate(sets), np.array([len(s) for s in sets]))
+    each = np.split(signatures, np.cumsum(numbers)[:-1])
+    for a, b, x, y in zip(sets[::2], sets[1::2], each[::2], each[1::2]):
+        shared = len(np.intersect1d(a, b))
+        if not np.array_equal(a, b) and 100 * shared >= percent * (len(a) + len(b) - shared):
+            assert len(np.intersect1d(x, y))
+
+
 def test_packing_places_every_id_once(spark):
     texts = [*ODD, *(prose(i, 5 * i) for i in range(80))]
     rows = packing.packed_documents(documents(spark, texts)).collect()
